@@ -70,7 +70,7 @@ def qcut(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] =
     if by:
         joined = df.join(edges, list(by), "left")
     else:
-        joined = df.withColumn("__k", F.lit(0)).join(edges.withColumn("__k", F.lit(0)), "__k", "left").drop("__k")
+        joined = df.withColumn("edges", edges.select("edges").scalar())
     joined = joined.withColumn(out, bin_index(F.col(value).cast("double"), "edges"))
     if with_bounds:
         lo, hi = bin_bounds(out, "edges")
