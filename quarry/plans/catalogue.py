@@ -110,3 +110,17 @@ def macro_corr_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     c = corr_matrix(m, MACRO_SERIES)
     return c.withColumn("corr", F.when((F.col("a") == F.col("b")) & F.col("corr").isNotNull(), F.lit(1.0))
                         .otherwise(F.col("corr")))
+
+
+def embedding_pairwise_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Euclidean distance between every pair of embedding vectors (``vec_id_a < vec_id_b``)."""
+    from quarry.operators.matrices import pairwise_distance
+
+    return pairwise_distance(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding")
+
+
+def embedding_singular_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Singular values and numerical rank of the matrix of all embedding vectors."""
+    from quarry.operators.matrices import singular_values
+
+    return singular_values(read_table(spark, data_dir, "embeddings"), "embedding")
