@@ -424,3 +424,12 @@ def purchase_load_hours_local(spark: SparkSession, data_dir: str, zone: str = "A
         F.to_date(local).alias("local_day"), F.hour(local).alias("local_hour")
     )
     return hours.groupBy("local_day", "local_hour").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def purchase_incremental_merge(spark: SparkSession, data_dir: str, loads_per_commit: int = 32) -> DataFrame:
+    """Merge the log's daily loads in date order into a customer-day table (upsert by key),
+    never counting a record twice; returns the merged table."""
+    from quarry.streaming.purchases import merge_loads
+
+    root = run_dir(spark, "purchase_incremental_merge")
+    return merge_loads(spark, read_log(spark, data_dir), root, loads_per_commit)
