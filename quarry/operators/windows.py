@@ -46,28 +46,37 @@ def rolling_mean(value: str, keys: Sequence[str], order: str, n: int, min_period
     return F.when(F.count(value).over(frame) >= need, F.avg(value).over(frame))
 
 
-def ewm_frame_length(span: float, tol: float = 1e-17) -> int:
-    """Rows after which weights ``w**i`` of an EWM with this span fall below ``tol``."""
-    w = 1.0 - 2.0 / (span + 1.0)
-    return int(math.ceil(math.log(tol) / math.log(w))) + 1
-
-
-def ewm_mean(value: str, keys: Sequence[str], order: str, span: float) -> Column:
-    """Adjusted exponentially weighted mean ``sum w^i x[t-i] / sum w^i``, ``w = 1 - 2/(span+1)``.
-
-    Evaluated over a bounded trailing frame whose omitted weights are below
-    double precision, so the result equals the full-history sum to rounding and
-    no value can overflow however long the series is.
+def ewm_mean(df: DataFrame, value: str, keys: Sequence[str], order: str, span: float, out: str,
+             block: int = 512) -> DataFrame:
+    """Adjusted exponentially weighted mean ``sum w^i x[t-i] / sum w^i`` over each series,
+    ``w = 1 - 2/(span+1)``, for rows with a value.
+
+    Rows are numbered per series and cut into blocks of ``block`` rows. Within a block the
+    numerator is a rebased running sum ``w^r * sum(w^-r_j x_j)`` (exponents stay below
+    ``block``, so nothing overflows); the two preceding blocks' end values are carried in
+    from a per-block table, older blocks weigh less than ``w ** (2 * block)``, below double
+    precision. The denominator is the closed form ``(1 - w^(t+1)) / (1 - w)``.
     """
     w = 1.0 - 2.0 / (span + 1.0)
-    frame = series_window(keys, order).rowsBetween(-(ewm_frame_length(span) - 1), 0)
-    xs = F.collect_list(F.col(value).cast("double")).over(frame)
-    acc = F.aggregate(
-        xs,
-        F.struct(F.lit(0.0).alias("num"), F.lit(0.0).alias("den")),
-        lambda a, x: F.struct((a["num"] * w + x).alias("num"), (a["den"] * w + 1.0).alias("den")),
+    lw = math.log(w)
+    series = Window.partitionBy(*keys).orderBy(order)
+    rows = df.withColumn("__idx", F.row_number().over(series) - 1)
+    rows = rows.withColumn("__blk", F.floor(F.col("__idx") / block)).withColumn("__r", F.col("__idx") % block)
+    in_block = Window.partitionBy(*keys, "__blk").orderBy("__r").rowsBetween(Window.unboundedPreceding, 0)
+    local = F.exp(F.col("__r") * lw) * F.sum(F.exp(-F.col("__r") * lw) * F.col(value)).over(in_block)
+    rows = rows.withColumn("__local", local)
+    blocks = rows.groupBy(*keys, "__blk").agg(
+        F.max_by("__local", "__r").alias("__end"), F.count(F.lit(1)).alias("__len")
     )
-    return acc["num"] / acc["den"]
+    by_block = Window.partitionBy(*keys).orderBy("__blk")
+    prev1, prev2 = F.lag("__end", 1).over(by_block), F.lag("__end", 2).over(by_block)
+    len1 = F.lag("__len", 1).over(by_block)
+    carry = F.coalesce(prev1, F.lit(0.0)) + F.exp(F.coalesce(len1, F.lit(0)) * lw) * F.coalesce(prev2, F.lit(0.0))
+    blocks = blocks.select(*keys, "__blk", carry.alias("__carry"))
+    joined = rows.join(blocks, list(keys) + ["__blk"])
+    num = F.col("__local") + F.exp((F.col("__r") + 1) * lw) * F.col("__carry")
+    den = (1.0 - F.exp((F.col("__idx") + 1) * lw)) / (1.0 - w)
+    return joined.withColumn(out, num / den).drop("__idx", "__blk", "__r", "__local", "__carry")
 
 
 def forward_fill(value: str, keys: Sequence[str], order: str, limit: int | None = None) -> Column:

@@ -112,7 +112,7 @@ def rolling_mean_close(spark: SparkSession, data_dir: str, n: int = 250) -> Data
 def ewm_close(spark: SparkSession, data_dir: str, span: float = 30.0) -> DataFrame:
     """Exponentially weighted mean of each ticker's close (span 30)."""
     q = read_clean_quotes(spark, data_dir)
-    return q.select("ticker", "trade_date", ewm_mean("close", KEY, "trade_date", span).alias("ewm30"))
+    return ewm_mean(q, "close", KEY, "trade_date", span, "ewm30").select("ticker", "trade_date", "ewm30")
 
 
 def monthly_ohlc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -178,3 +178,18 @@ def test_as_of_join_with_buckets(spark):
         got = {r.t: r.level for r in joins.join_asof(probes, data, "t", values=["level"], bucket=bucket).collect()}
         assert got == {dt.date(2020, 1, 1): None, dt.date(2020, 1, 5): 1.0, dt.date(2020, 1, 20): 2.0,
                        dt.date(2020, 3, 2): None}
+
+
+def test_ewm_long_series_matches_pandas(spark):
+    import numpy as np
+    import pandas as pd
+
+    rng = np.random.default_rng(7)
+    n = 2600
+    x = np.cumsum(rng.normal(size=n)) + 100
+    df = spark.createDataFrame([(int(k), i, float(v)) for k in (1, 2) for i, v in enumerate(x[: n - 300 * k])],
+                               "k long, t long, x double")
+    got = windows.ewm_mean(df, "x", ["k"], "t", 30.0, "e", block=256).toPandas().sort_values(["k", "t"])
+    for k in (1, 2):
+        want = pd.Series(x[: n - 300 * k]).ewm(span=30, adjust=True).mean().to_numpy()
+        assert np.allclose(got[got.k == k]["e"].to_numpy(), want, rtol=1e-10)
