@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import col
@@ -81,13 +81,16 @@ def qcut(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] =
 def category_codes(long_df: DataFrame, key: str, value: str, out: str = "code") -> DataFrame:
     """0-based code of ``value`` within its ``key`` over the sorted distinct values; -1 for NULL.
 
-    Strings sort by code point. The dictionary is built from distinct values only,
-    so the window that numbers them sees one row per value, not per input row.
+    Strings sort by code point. The dictionary holds distinct values only and is
+    numbered by a distributed prefix count over ``(key, value)``; a key's codes
+    start at its first position, so no key's dictionary sits in one task.
     """
+    from quarry.operators.sampling import row_index
+
     dictionary = long_df.where(F.col(value).isNotNull()).select(key, value).distinct()
-    dictionary = dictionary.withColumn(
-        out, (F.row_number().over(Window.partitionBy(key).orderBy(value)) - 1).cast("int")
-    )
+    numbered = row_index(dictionary, [key, value], "__pos")
+    starts = numbered.groupBy(key).agg(F.min("__pos").alias("__start"))
+    dictionary = numbered.join(starts, key).select(key, value, (F.col("__pos") - F.col("__start")).cast("int").alias(out))
     coded = long_df.join(dictionary, [key, value], "left")
     return coded.withColumn(out, F.coalesce(F.col(out), F.lit(-1)).cast("int"))
 

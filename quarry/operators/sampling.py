@@ -19,36 +19,55 @@ from quarry.functions.columns import hash_uniform
 from quarry.session import run_dir
 
 
-def row_index(df: DataFrame, order: Sequence[str], out: str = "pos", partitions: int | None = None) -> DataFrame:
-    """Dense 0-based position of each row under ``order`` (which should be unique).
-
-    Rows are range-partitioned by ``order`` and written once (so partition
-    contents are fixed); partition sizes give each partition's offset, and each
-    partition numbers its own sorted rows. No step sees more than one partition.
-    """
+def _range_store(df: DataFrame, order: Sequence[str], partitions: int | None) -> DataFrame:
+    """``df`` range-partitioned by ``order``, tagged with its partition and written once, so
+    partition contents stay fixed when later steps re-read them."""
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
-    ranged = ranged.withColumn("__pid", F.spark_partition_id())
-    path = run_dir(spark, "row_index") + "/ranged"
+    ranged = df.repartitionByRange(n_parts, *order).withColumn("__pid", F.spark_partition_id())
+    path = run_dir(spark, "prefix_scan") + "/ranged"
     ranged.write.partitionBy("__pid").parquet(path)
-    stored = spark.read.schema(ranged.schema).parquet(path)
-    sizes = stored.groupBy("__pid").count()
-    offsets = sizes.select("__pid", (F.sum("count").over(Window.orderBy("__pid")) - F.col("count")).alias("__off"))
-    schema = stored.schema.add(out, "long")
+    return spark.read.schema(ranged.schema).parquet(path)
+
+
+def prefix_sums(df: DataFrame, order: Sequence[str], values: Sequence[str], descending: bool = False,
+                prefix: str = "cum_", partitions: int | None = None) -> DataFrame:
+    """Running sums of ``values`` over a global order (inclusive of each row), distributed.
 
-    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    Rows are range-partitioned by ``order`` (range partitions are ordered, so the
+    offsets of a partition are the totals of the partitions before it). Partition
+    totals form a table with one row per partition; each partition adds its own
+    running sums inside ``mapInPandas``. ``descending`` sums from the largest key down.
+    """
+    stored = _range_store(df.select("*"), [F.col(o) for o in order], partitions)
+    totals = stored.groupBy("__pid").agg(*[F.sum(v).alias(f"__t_{v}") for v in values])
+    w = Window.orderBy(F.desc("__pid") if descending else F.asc("__pid")).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("__pid", *[F.coalesce(F.sum(f"__t_{v}").over(w), F.lit(0)).alias(f"__o_{v}") for v in values])
+    schema = stored.schema
+    for v in values:
+        schema = schema.add(f"{prefix}{v}", "double")
+
+    def running(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         frames = [b for b in batches if len(b)]
         if not frames:
             return
-        pdf = pd.concat(frames, ignore_index=True).sort_values(["__pid", *order], kind="mergesort")
-        pdf[out] = pdf.groupby("__pid").cumcount()
+        pdf = pd.concat(frames, ignore_index=True)
+        pdf = pdf.sort_values(["__pid", *order], ascending=[True] + [not descending] * len(order), kind="mergesort")
+        for v in values:
+            pdf[f"{prefix}{v}"] = pdf.groupby("__pid")[v].cumsum().astype("float64")
         yield pdf
 
-    numbered = stored.repartition("__pid").mapInPandas(number, schema)
-    return numbered.join(F.broadcast(offsets), "__pid").withColumn(out, F.col(out) + F.col("__off")).drop(
-        "__pid", "__off"
-    )
+    summed = stored.repartition("__pid").mapInPandas(running, schema)
+    out = summed.join(F.broadcast(offsets), "__pid")
+    out = out.withColumns({f"{prefix}{v}": F.col(f"{prefix}{v}") + F.col(f"__o_{v}") for v in values})
+    return out.drop("__pid", *[f"__o_{v}" for v in values])
+
+
+def row_index(df: DataFrame, order: Sequence[str], out: str = "pos", partitions: int | None = None) -> DataFrame:
+    """Dense 0-based position of each row under ``order`` (which should be unique), as a
+    distributed prefix count (see ``prefix_sums``); no step sees more than one partition."""
+    counted = prefix_sums(df.withColumn("__one", F.lit(1)), order, ["__one"], partitions=partitions)
+    return counted.withColumn(out, (F.col("cum___one") - 1).cast("long")).drop("__one", "cum___one")
 
 
 def shuffle_rows(df: DataFrame, key: Sequence[str], seed: int = 0) -> DataFrame:

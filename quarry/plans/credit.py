@@ -239,9 +239,19 @@ def stacking_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stratified_folds(train: DataFrame, k: int = 5, seed: int = SPLIT_SEED) -> DataFrame:
-    """Fold 0..k-1 dealt round-robin within each class in hashed order (stratified)."""
-    w = Window.partitionBy(LABEL).orderBy(hash_uniform(seed + 1, ID), ID)
-    return train.withColumn("fold", ((F.row_number().over(w) - 1) % k).cast("int"))
+    """Fold 0..k-1 dealt round-robin within each class in hashed order (stratified).
+
+    Positions come from a distributed prefix count over (class, draw), so a large
+    class is never numbered in one task.
+    """
+    from quarry.operators.sampling import row_index
+
+    drawn = train.withColumn("__u", hash_uniform(seed + 1, ID))
+    numbered = row_index(drawn, [LABEL, "__u", ID], "__pos")
+    starts = numbered.groupBy(LABEL).agg(F.min("__pos").alias("__start"))
+    return numbered.join(starts, LABEL).withColumn(
+        "fold", ((F.col("__pos") - F.col("__start")) % k).cast("int")
+    ).drop("__u", "__pos", "__start")
 
 
 def grid_scores(train: DataFrame, feats: list[str], k: int = 5, parallelism: int = 8) -> DataFrame:
