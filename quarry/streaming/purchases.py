@@ -11,12 +11,15 @@
   store of merged record keys and a commit log, so re-running a load is
   harmless and a stopped run resumes at the first load not merged.
 
-Sink tables are folders of versions ``v=<n>``; readers take the highest
-committed version, so a half-written version is never read.
+Sink tables are folders of versions ``v=<n>.<attempt>``, each written once;
+readers take the highest complete version, so a half-written version is never
+read and nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,25 +32,33 @@ DAY_TABLE_SCHEMA = "cust_id BIGINT, day DATE, qty BIGINT, amt DOUBLE"
 
 
 # ---------------------------------------------------------------- versioned tables
+# A version is written once into a new folder ``v=<n>.<attempt>``; it counts only when
+# its ``_SUCCESS`` marker exists. A retried write takes a new attempt name, so nothing
+# is ever overwritten or removed, and readers take the highest complete version.
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(root)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def _complete_children(spark: SparkSession, root: str) -> list[str]:
+    """Names of the child folders of ``root`` that hold a ``_SUCCESS`` marker."""
+    jvm, p, fs = _fs(spark, root)
     if not fs.exists(p):
         return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
+    return [st.getPath().getName() for st in fs.listStatus(p)
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
+
+
+def _versions(spark: SparkSession, root: str) -> dict[int, str]:
+    """Complete versions of a table: version number -> folder name."""
+    out = {}
+    for name in _complete_children(spark, root):
+        if name.startswith("v="):
+            n = int(name[2:].split(".")[0])
+            out.setdefault(n, name)
+    return out
 
 
 def read_latest(spark: SparkSession, root: str, schema: str) -> DataFrame | None:
@@ -55,11 +66,11 @@ def read_latest(spark: SparkSession, root: str, schema: str) -> DataFrame | None
     versions = _versions(spark, root)
     if not versions:
         return None
-    return spark.read.schema(schema).parquet(f"{root}/v={versions[-1]}")
+    return spark.read.schema(schema).parquet(f"{root}/{versions[max(versions)]}")
 
 
 def _write_version(df: DataFrame, root: str, version: int) -> None:
-    df.write.mode("overwrite").parquet(f"{root}/v={version}")
+    df.write.parquet(f"{root}/v={version:08d}.{uuid.uuid4().hex[:8]}")
 
 
 # ---------------------------------------------------------------- running counts
@@ -135,19 +146,20 @@ def merge_loads(spark: SparkSession, log: DataFrame, root: str, loads_per_commit
     for start in range(0, len(dates), loads_per_commit):
         group = dates[start:start + loads_per_commit]
         commit_id = group[0].strftime("%Y%m%d")
-        if _exists(spark, f"{commits}/{commit_id}"):
+        done = _committed(spark, commits)
+        if commit_id in done:
             continue
         load = log.where(F.to_date("loaded_at").between(group[0], group[-1]))
         fresh = load.where(yyyymmdd_to_date("order_date").isNotNull()).select(*RECORD_KEY).dropDuplicates(RECORD_KEY)
-        done = [c for c in _committed(spark, commits)]
         if done:
-            seen = spark.read.schema("cust_id BIGINT, order_date INT, qty BIGINT, amt DOUBLE, commit STRING").parquet(records)
-            seen = seen.where(F.col("commit").isin(done)).drop("commit")
+            seen = spark.read.schema("cust_id BIGINT, order_date INT, qty BIGINT, amt DOUBLE").parquet(
+                *[f"{records}/{attempt}" for attempt in done.values()]
+            )
             cond = [fresh[c].eqNullSafe(seen[c]) for c in RECORD_KEY]
             fresh = fresh.join(seen, cond, "left_anti")
-        fresh = fresh.withColumn("commit", F.lit(commit_id))
-        fresh.write.mode("overwrite").parquet(f"{records}/commit={commit_id}")
-        added = spark.read.parquet(f"{records}/commit={commit_id}").groupBy(
+        attempt = f"{commit_id}.{uuid.uuid4().hex[:8]}"
+        fresh.write.parquet(f"{records}/{attempt}")
+        added = spark.read.parquet(f"{records}/{attempt}").groupBy(
             "cust_id", yyyymmdd_to_date("order_date").alias("day")
         ).agg(F.sum("qty").alias("qty"), F.coalesce(F.sum("amt"), F.lit(0.0)).alias("amt"))
         current = read_latest(spark, table, DAY_TABLE_SCHEMA)
@@ -155,19 +167,16 @@ def merge_loads(spark: SparkSession, log: DataFrame, root: str, loads_per_commit
             added = current.unionByName(added).groupBy("cust_id", "day").agg(
                 F.sum("qty").alias("qty"), F.sum("amt").alias("amt")
             )
-        version = (_versions(spark, table) or [0])[-1] + 1
+        version = max(_versions(spark, table) or [0]) + 1
         _write_version(added, table, version)
-        spark.createDataFrame([(commit_id, version)], "commit string, version int").write.mode("overwrite").json(
-            f"{commits}/{commit_id}"
-        )
+        spark.createDataFrame([(commit_id, attempt, version)], "commit string, attempt string, version int") \
+            .coalesce(1).write.json(f"{commits}/{attempt}")
     return read_latest(spark, table, DAY_TABLE_SCHEMA)
 
 
-def _committed(spark: SparkSession, commits: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(commits)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    return [st.getPath().getName() for st in fs.listStatus(p)
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
+def _committed(spark: SparkSession, commits: str) -> dict[str, str]:
+    """Committed loads: commit id -> the record-store attempt it committed."""
+    out = {}
+    for name in _complete_children(spark, commits):
+        out.setdefault(name.split(".")[0], name)
+    return out
