@@ -269,7 +269,7 @@ def grid_scores(train: DataFrame, feats: list[str], k: int = 5, parallelism: int
     rows = []
     for g in GRID_GAMMA:
         svm = models.RbfSvm(feats, LABEL, gamma=g, dim=100)
-        prepared, _ = svm._prepare(folded)
+        prepared = svm._prepare(folded)
         prepared = prepared.select(ID, LABEL, "fold", "features")
         # Size the cached input by its rows (about 200,000 per partition): the many small
         # iterative fits then schedule few tasks each, while large inputs stay spread out.

@@ -65,19 +65,12 @@ def test_split_is_seeded_and_near_share(spark, sf001):
     assert s.sort_values("custid").split.tolist() == again.sort_values("custid").split.tolist()
 
 
-# Held-out accuracy against the majority share, on the 400-applicant tables. Three models
-# are still below it on those 125 test rows; they are marked as known failures.
-KNOWN_BELOW_MAJORITY = {"logistic_classifier", "boosted_classifier", "svm_classifier"}
+# Held-out accuracy against the majority share, on the 400-applicant tables.
 MODEL_JOBS = [credit.logistic_classifier, credit.tree_classifier, credit.forest_classifier,
               credit.boosted_classifier, credit.svm_classifier, credit.stacking_classifier]
 
 
-@pytest.mark.parametrize(
-    "job",
-    [pytest.param(j, marks=pytest.mark.xfail(reason="below the majority share at this size", strict=False))
-     if j.__name__ in KNOWN_BELOW_MAJORITY else j for j in MODEL_JOBS],
-    ids=[j.__name__ for j in MODEL_JOBS],
-)
+@pytest.mark.parametrize("job", MODEL_JOBS, ids=[j.__name__ for j in MODEL_JOBS])
 def test_model_beats_majority(spark, job):
     import os
 
