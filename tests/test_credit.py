@@ -117,3 +117,17 @@ def test_parsing_and_capping(spark, sf001):
     assert (s.groupby("status").size() <= 20).all()
     c = credit.city_value_counts(spark, sf001).toPandas()
     assert c.share.sum() == pytest.approx(1.0)
+
+
+def test_simple_applicant_jobs_match_sql(spark, sf001, odd):
+    from quarry.plans import credit_sql as S
+    from tests.conftest import assert_same_rows
+
+    cases = [(credit.classification_metrics, S.CLASSIFICATION_METRICS_SQL),
+             (credit.ensemble_combine, S.ENSEMBLE_COMBINE_SQL),
+             (credit.feature_outlier_cap, S.FEATURE_OUTLIER_CAP_SQL),
+             (credit.applicant_one_hot, S.APPLICANT_ONE_HOT_SQL),
+             (credit.city_value_counts, S.CITY_VALUE_COUNTS_SQL)]
+    for data_dir in (sf001, odd):
+        for job, sql in cases:
+            assert_same_rows(job(spark, data_dir), duck(data_dir, ["applicants"]), sql)
