@@ -31,3 +31,26 @@ UNION ALL
 SELECT year, quarter, 'm1' AS item, m1 AS value FROM macro_quarterly
 UNION ALL
 SELECT year, quarter, 'tbilrate' AS item, tbilrate AS value FROM macro_quarterly"""
+
+# Release-year bins with fixed right-closed edges; empty bins kept.
+MOVIES_BY_DECADE_SQL = """
+WITH y AS (
+  SELECT CAST(NULLIF(regexp_extract(trim(title, ' \t\n\r'), '\\(([0-9]{4})\\)$', 1), '') AS INTEGER) AS year FROM movies
+), e AS (
+  SELECT * FROM (VALUES (0, 1900, 1930), (1, 1930, 1960), (2, 1960, 1990), (3, 1990, 2010), (4, 2010, 2030))
+  AS t(bin, lo, hi)
+)
+SELECT CAST(e.bin AS INTEGER) AS bin, CAST(e.lo AS INTEGER) AS lo, CAST(e.hi AS INTEGER) AS hi,
+       COUNT(y.year) AS movies
+FROM e LEFT JOIN y ON y.year > e.lo AND y.year <= e.hi
+GROUP BY e.bin, e.lo, e.hi"""
+
+MACRO_PERIOD_TABLE_SQL = """
+WITH m AS (SELECT *, year * 4 + quarter - 1 AS o FROM macro_quarterly)
+SELECT CAST(m.year AS VARCHAR) || 'Q' || CAST(m.quarter AS VARCHAR) AS period,
+       make_date(m.year, m.quarter * 3 - 2, 1) AS start_day,
+       CAST(last_day(make_date(m.year, m.quarter * 3, 1)) AS DATE) AS end_day,
+       m.realgdp,
+       m.realgdp / NULLIF(p.realgdp, 0) - 1 AS gdp_yoy,
+       m.cpi / NULLIF(q.cpi, 0) - 1 AS cpi_qoq
+FROM m LEFT JOIN m p ON p.o = m.o - 4 LEFT JOIN m q ON q.o = m.o - 1"""

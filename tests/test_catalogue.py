@@ -14,6 +14,8 @@ CASES = [
     (catalogue.genre_counts, S.GENRE_COUNTS_SQL),
     (catalogue.genre_cooccurrence, S.GENRE_COOCCURRENCE_SQL),
     (catalogue.macro_long_form, S.MACRO_LONG_FORM_SQL),
+    (catalogue.movies_by_decade, S.MOVIES_BY_DECADE_SQL),
+    (catalogue.macro_period_table, S.MACRO_PERIOD_TABLE_SQL),
 ]
 
 
