@@ -1,17 +1,16 @@
 """Session helpers: building a session and choosing where jobs write.
 
-Jobs that persist intermediate tables write below a shared folder. The folder
-comes from the session: ``quarry.output.dir`` if set, otherwise a ``quarry``
-folder under the cluster's ``spark.checkpoint.dir``. Only a local-mode session
-without either setting falls back to a fresh temporary folder.
+Jobs that persist intermediate tables write below a shared folder, which comes
+from the session: ``quarry.output.dir`` if set, otherwise a ``quarry`` folder
+under ``spark.checkpoint.dir``, otherwise one under the SQL warehouse. All three
+are folders that every executor can reach.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "quarry.output.dir"
 
@@ -42,28 +41,26 @@ def output_root(spark: SparkSession) -> str:
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
-    checkpoint = spark.sparkContext.getCheckpointDir()
-    if checkpoint:
-        return checkpoint.rstrip("/") + "/quarry"
-    if spark.sparkContext.master.startswith("local"):
-        folder = tempfile.mkdtemp(prefix="quarry-")
-        spark.conf.set(OUTPUT_DIR_CONF, folder)
-        return folder
-    raise RuntimeError(
-        "No shared output folder: set spark.checkpoint.dir or quarry.output.dir to a folder all executors reach"
-    )
+    shared = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.sql.warehouse.dir")
+    return shared.rstrip("/") + "/quarry"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``DataFrame.checkpoint()`` has a folder; keep the cluster's if it names one."""
-    checkpoint = spark.sparkContext.getCheckpointDir()
-    if checkpoint:
-        return checkpoint
-    folder = output_root(spark) + "/checkpoints"
-    spark.sparkContext.setCheckpointDir(folder)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(output_root(spark) + "/checkpoints")
     return spark.sparkContext.getCheckpointDir()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read back from there.
+
+    The result survives lost executors and is not computed again by later jobs.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job``; runs never share or delete folders."""
     return f"{output_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
