@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.llm import exact_duplicates as exact
 from quarry.llm import near_duplicates as near
-from quarry.llm import languages, packing, quality, token_lengths
+from quarry.llm import contamination, languages, packing, pseudonyms, quality, repeated_lines, token_lengths
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -43,3 +45,19 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document."""
     return languages.identify(_table(spark, data_dir, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without lines that occur earlier in the corpus."""
+    return repeated_lines.drop_repeated_lines(_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, and where."""
+    return contamination.contaminated(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with personal data replaced; ``quarry.pseudonym.key`` holds the key, else each run draws one."""
+    key = spark.conf.get("quarry.pseudonym.key", None) or secrets.token_hex(32)
+    return pseudonyms.pseudonymise(_table(spark, data_dir, "documents").select("doc_id", "text"), key)
