@@ -44,5 +44,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         now = links.agg(F.count("*"), F.sum(F.xxhash64("node", "near").cast("decimal(38,0)"))).first()
         if now == state or not now[0]:
-            return links.select("node", F.col("near").alias("component"))
+            heads = links.select(F.col("near").alias("node"), F.col("near").alias("component")).distinct()
+            return links.select("node", F.col("near").alias("component")).union(heads)
         state, links = now, stored(_contract(links))
