@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -69,8 +69,11 @@ def read_latest(spark: SparkSession, root: str, schema: str) -> DataFrame | None
     return spark.read.schema(schema).parquet(f"{root}/{versions[max(versions)]}")
 
 
-def _write_version(df: DataFrame, root: str, version: int) -> None:
-    df.write.parquet(f"{root}/v={version:08d}.{uuid.uuid4().hex[:8]}")
+def _write_version(df: DataFrame, root: str, version: int) -> str:
+    """Write one version and return its folder's name."""
+    name = f"v={version:08d}.{uuid.uuid4().hex[:8]}"
+    df.write.parquet(f"{root}/{name}")
+    return name
 
 
 # ---------------------------------------------------------------- running counts
@@ -130,53 +133,56 @@ def load_dates(log: DataFrame) -> list:
     return [r[0] for r in log.select(F.to_date("loaded_at").alias("d")).distinct().orderBy("d").collect()]
 
 
-def merge_loads(spark: SparkSession, log: DataFrame, root: str, loads_per_commit: int = 32) -> DataFrame:
+def merge_loads(spark: SparkSession, log: DataFrame, root: str, loads_per_commit: int = 32) -> DataFrame | None:
     """Merge the log's daily loads, in date order, into the customer-day table under ``root``.
 
-    Each commit merges up to ``loads_per_commit`` consecutive loads: their valid
-    records not merged before (NULL equals NULL) are appended to the record store,
-    summed per (customer, day) and added to the previous table version. A commit
-    marker is written last; loads with a marker are skipped, so re-running is
-    harmless and a stopped run resumes at the first load not merged.
+    Each commit merges up to ``loads_per_commit`` loads: their valid records not merged
+    before (NULL equals NULL) are appended to the record store, summed per (customer, day)
+    and added to the table. The commit, written last, names every load date it merged and
+    the folders it wrote. Only what a commit names is ever read again, so a run stopped at
+    any point leaves nothing behind that counts, and later runs merge exactly the missing
+    dates, new ones between old ones included. Returns the table, or None before any load.
     """
-    commits = f"{root}/_commits"
-    records = f"{root}/records"
-    table = f"{root}/customer_day"
-    dates = load_dates(log)
-    for start in range(0, len(dates), loads_per_commit):
-        group = dates[start:start + loads_per_commit]
-        commit_id = group[0].strftime("%Y%m%d")
-        done = _committed(spark, commits)
-        if commit_id in done:
-            continue
-        load = log.where(F.to_date("loaded_at").between(group[0], group[-1]))
+    commits, records, table = (f"{root}/{name}" for name in ("_commits", "records", "customer_day"))
+    done = _commits(spark, commits)
+    merged = {day for c in done for day in c.loads}
+    pending = [day for day in load_dates(log) if day not in merged]
+    for start in range(0, len(pending), loads_per_commit):
+        group = pending[start:start + loads_per_commit]
+        load = log.where(F.to_date("loaded_at").isin(group))
         fresh = load.where(yyyymmdd_to_date("order_date").isNotNull()).select(*RECORD_KEY).dropDuplicates(RECORD_KEY)
         if done:
             seen = spark.read.schema("cust_id BIGINT, order_date INT, qty BIGINT, amt DOUBLE").parquet(
-                *[f"{records}/{attempt}" for attempt in done.values()]
+                *[f"{records}/{c.records}" for c in done]
             )
             cond = [fresh[c].eqNullSafe(seen[c]) for c in RECORD_KEY]
             fresh = fresh.join(seen, cond, "left_anti")
-        attempt = f"{commit_id}.{uuid.uuid4().hex[:8]}"
+        attempt = uuid.uuid4().hex
         fresh.write.parquet(f"{records}/{attempt}")
         added = spark.read.parquet(f"{records}/{attempt}").groupBy(
             "cust_id", yyyymmdd_to_date("order_date").alias("day")
         ).agg(F.sum("qty").alias("qty"), F.coalesce(F.sum("amt"), F.lit(0.0)).alias("amt"))
-        current = read_latest(spark, table, DAY_TABLE_SCHEMA)
-        if current is not None:
-            added = current.unionByName(added).groupBy("cust_id", "day").agg(
+        if done:
+            added = _table_of(spark, table, done).unionByName(added).groupBy("cust_id", "day").agg(
                 F.sum("qty").alias("qty"), F.sum("amt").alias("amt")
             )
-        version = max(_versions(spark, table) or [0]) + 1
-        _write_version(added, table, version)
-        spark.createDataFrame([(commit_id, attempt, version)], "commit string, attempt string, version int") \
-            .coalesce(1).write.json(f"{commits}/{attempt}")
-    return read_latest(spark, table, DAY_TABLE_SCHEMA)
+        version = len(done) + 1
+        folder = _write_version(added, table, version)
+        spark.createDataFrame([(version, group, attempt, folder)], COMMIT_SCHEMA).coalesce(1).write.json(f"{commits}/{attempt}")
+        done = _commits(spark, commits)
+    return _table_of(spark, table, done) if done else None
 
 
-def _committed(spark: SparkSession, commits: str) -> dict[str, str]:
-    """Committed loads: commit id -> the record-store attempt it committed."""
-    out = {}
-    for name in _complete_children(spark, commits):
-        out.setdefault(name.split(".")[0], name)
-    return out
+COMMIT_SCHEMA = "version INT, loads ARRAY<DATE>, records STRING, folder STRING"
+
+
+def _commits(spark: SparkSession, commits: str) -> list[Row]:
+    """All complete commits in order: load dates, record folder and table folder."""
+    names = _complete_children(spark, commits)
+    if not names:
+        return []
+    return spark.read.schema(COMMIT_SCHEMA).json([f"{commits}/{n}" for n in names]).orderBy("version").collect()
+
+
+def _table_of(spark: SparkSession, table: str, done: list[Row]) -> DataFrame:
+    return spark.read.schema(DAY_TABLE_SCHEMA).parquet(f"{table}/{done[-1].folder}")
