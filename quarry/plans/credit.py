@@ -9,10 +9,11 @@ in long form; only feature names (schema-sized) reach the driver.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +38,8 @@ REG_CHANNELS = ["app", "web", "branch", "agent"]
 # Candidate grid of the tuned SVM.
 GRID_GAMMA = [0.001, 0.01, 0.1, 1.0]
 GRID_C = [0.001, 0.01, 0.1, 1.0, 10.0]
+# Kernel features and iterations of every candidate and of the refitted winner.
+GRID_DIMENSIONS, GRID_ITERATIONS = 100, 15
 
 
 def applicants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,16 +51,33 @@ def feature_columns(df: DataFrame, kinds: tuple[str, ...] = ("int", "float", "st
     return [c for c in df.columns if c not in (ID, LABEL, ROW_NO) and k.get(c) in kinds]
 
 
-_STAGES: dict[tuple, dict[str, DataFrame]] = {}
+_job: ContextVar[dict | None] = ContextVar("credit_job", default=None)
+
+
+def one_job(run: Callable) -> Callable:
+    """Let one call of ``run`` build each stage once; the next call starts from the input again."""
+
+    @wraps(run)
+    def job(*args, **kwargs):
+        if _job.get() is not None:
+            return run(*args, **kwargs)
+        token = _job.set({})
+        try:
+            return run(*args, **kwargs)
+        finally:
+            _job.reset(token)
+
+    return job
 
 
 def _stages(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Materialised intermediate tables of one input folder, built once per application:
-    the imputed applicants, the binned long table and the WoE table. Writing them cuts
-    the lineage, so later stages plan and run against small stored tables."""
-    key = (spark.sparkContext.applicationId, data_dir)
-    if key in _STAGES:
-        return _STAGES[key]
+    """Stored intermediate tables of the running job: the imputed applicants, the binned long
+    table and the WoE table. Writing them cuts the lineage for the stages that follow."""
+    built = _job.get()
+    if built is None:
+        built = {}
+    if "imputed" in built:
+        return built
     out = run_dir(spark, "credit_stages")
     raw = applicants(spark, data_dir)
     imp = sinks.write_and_read(fe.impute_by_type(raw, feature_columns(raw)), out + "/imputed")
@@ -65,12 +85,11 @@ def _stages(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     long = sinks.write_and_read(to_long(imp, [ID, LABEL], numeric, "feature", "value"), out + "/long")
     from quarry.operators.binning import qcut
 
-    bins = sinks.write_and_read(qcut(long, "value", QUINTILES, by=["feature"]).where(F.col("bin").isNotNull()),
+    bins = sinks.write_and_read(qcut(long, "value", QUINTILES, by=["feature"]),
                                 out + "/binned")
-    w = sinks.write_and_read(fe.woe_table(bins, LABEL), out + "/woe")
-    _STAGES[key] = {"imputed": imp, "binned": bins, "woe": w}
-    # The other cached entries ("frame", "selected") are added by the stages that build them.
-    return _STAGES[key]
+    w = sinks.write_and_read(fe.woe_table(bins.where(F.col("bin").isNotNull()), LABEL), out + "/woe")
+    built.update(imputed=imp, binned=bins, woe=w)
+    return built
 
 
 def imputed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,30 +125,36 @@ def applicant_null_rates(spark: SparkSession, data_dir: str, threshold: float =
     )
 
 
+@one_job
 def impute_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Floats filled with the column mean, integers with 0, strings with 'null'; written as a table."""
     return imputed(spark, data_dir)
 
 
+@one_job
 def bin_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every numeric feature in up to five quantile bins (right-closed, equal edges merged)."""
     return binned(spark, data_dir).select(ID, "feature", "value", "bin", "lo", "hi")
 
 
+@one_job
 def woe_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight of evidence and IV contribution per feature bin."""
     return woe(spark, data_dir)
 
 
+@one_job
 def information_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return fe.information_value(woe(spark, data_dir))
 
 
+@one_job
 def select_by_iv(spark: SparkSession, data_dir: str, top: int = IV_TOP) -> DataFrame:
     """The ``top`` features by information value (ties by name), ranked from 1."""
     return fe.rank_by_iv(fe.information_value(woe(spark, data_dir))).where(F.col("iv_rank") <= top)
 
 
+@one_job
 def drop_correlated(spark: SparkSession, data_dir: str, threshold: float = CORR_THRESHOLD) -> DataFrame:
     """Among the top-IV features, drop each one correlated at ``|r| >= threshold`` with an earlier one."""
     ranked = select_by_iv(spark, data_dir).select("feature", "iv_rank")
@@ -174,10 +199,13 @@ def selected_features(spark: SparkSession, data_dir: str, frame: DataFrame | Non
         frame = frame if frame is not None else model_frame(spark, data_dir)
         feats = corr_kept_features(spark, data_dir)
         imp = forest_importances(frame, feats)
-        st["selected"] = [r.feature for r in imp.where(F.col("importance") > IMPORTANCE_THRESHOLD).collect()] or feats
+        st["selected"] = [r.feature for r in imp.where(F.col("importance") > IMPORTANCE_THRESHOLD).collect()]
+        if not st["selected"]:
+            raise ValueError(f"no feature has a forest importance above {IMPORTANCE_THRESHOLD}")
     return list(st["selected"])
 
 
+@one_job
 def select_by_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forest importance of each correlation-filtered feature, and whether it exceeds 0.04."""
     frame = model_frame(spark, data_dir)
@@ -195,22 +223,27 @@ def _fit_test(spark: SparkSession, data_dir: str, make) -> DataFrame:
     return models.fit_predict(make(feats, train), train, test, ID)
 
 
+@one_job
 def logistic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fit_test(spark, data_dir, lambda f, tr: models.logistic(f, LABEL, tr.count()))
 
 
+@one_job
 def forest_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fit_test(spark, data_dir, lambda f, tr: models.forest(f, LABEL))
 
 
+@one_job
 def svm_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fit_test(spark, data_dir, lambda f, tr: models.RbfSvm(f, LABEL))
 
 
+@one_job
 def tree_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fit_test(spark, data_dir, lambda f, tr: models.tree(f, LABEL))
 
 
+@one_job
 def boosted_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fit_test(spark, data_dir, lambda f, tr: models.boosted(f, LABEL))
 
@@ -225,13 +258,11 @@ def stack_predict(train: DataFrame, test: DataFrame, feats: list[str]) -> DataFr
         r = rf.transform(df).select(ID, F.col("prediction").alias("p_rf"))
         return g.join(r, ID)
 
-    meta = Pipeline(stages=[
-        VectorAssembler(inputCols=["p_gbt", "p_rf"], outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol=LABEL, regParam=1.0 / max(train.count(), 1)),
-    ]).fit(base(train))
+    meta = models.logistic(["p_gbt", "p_rf"], LABEL, train.count()).fit(base(train))
     return meta.transform(base(test)).select(ID, F.col("prediction").cast("int").alias("prediction"))
 
 
+@one_job
 def stacking_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     frame = model_frame(spark, data_dir)
     feats = selected_features(spark, data_dir, frame)
@@ -268,21 +299,18 @@ def grid_scores(train: DataFrame, feats: list[str], k: int = 5, parallelism: int
     folded = stratified_folds(train, k)
     rows = []
     for g in GRID_GAMMA:
-        svm = models.RbfSvm(feats, LABEL, gamma=g, dim=100)
+        svm = models.RbfSvm(feats, LABEL, gamma=g, dim=GRID_DIMENSIONS)
         prepared = svm._prepare(folded)
         prepared = prepared.select(ID, LABEL, "fold", "features")
-        # Size the cached input by its rows (about 200,000 per partition): the many small
-        # iterative fits then schedule few tasks each, while large inputs stay spread out.
-        n = prepared.count()
-        parts = max(1, min(prepared.rdd.getNumPartitions(), -(-n // 200_000)))
-        prepared = prepared.coalesce(parts).cache()
-        prepared.count()
-
-        def score(args, prepared=prepared, n=n):
+        prepared = prepared.cache()
+        sizes = {r.fold: r["count"] for r in prepared.groupBy("fold").count().collect()}
+
+        def score(args, prepared=prepared, sizes=sizes):
             c, f = args
             fit_on = prepared.where(F.col("fold") != f)
-            model = LinearSVC(featuresCol="features", labelCol=LABEL, regParam=1.0 / (c * max(n, 1)),
-                              maxIter=15).fit(fit_on)
+            model = LinearSVC(featuresCol="features", labelCol=LABEL, standardization=False,
+                              regParam=1.0 / (c * max(sum(n for k, n in sizes.items() if k != f), 1)),
+                              maxIter=GRID_ITERATIONS).fit(fit_on)
             pred = model.transform(prepared.where(F.col("fold") == f))
             return c, pred.select(F.avg((F.col("prediction") == F.col(LABEL)).cast("double"))).first()[0]
 
@@ -298,6 +326,7 @@ def grid_scores(train: DataFrame, feats: list[str], k: int = 5, parallelism: int
     )
 
 
+@one_job
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold stratified cross-validation of the RBF SVM over the gamma x C grid; the best
     candidate is refitted on all train rows and scored on test rows (written)."""
@@ -306,7 +335,7 @@ def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     train = frame.where(F.col("split") == "train")
     scores = grid_scores(train, feats)
     best = scores.where("best").first()
-    refit = models.RbfSvm(feats, LABEL, c=best.c, gamma=best.gamma).fit(train)
+    refit = models.RbfSvm(feats, LABEL, c=best.c, gamma=best.gamma, dim=GRID_DIMENSIONS, max_iter=GRID_ITERATIONS).fit(train)
     pred = refit.transform(frame.where(F.col("split") == "test")).select(ID, F.col("prediction").cast("int").alias("prediction"))
     sinks.write_table(pred, run_dir(spark, "grid_search") + "/test_predictions")
     return scores
@@ -334,6 +363,7 @@ def ensemble_combine(spark: SparkSession, data_dir: str) -> DataFrame:
     return a.select(ID, (votes / 3.0).alias("mean_vote"), (votes >= 2).cast("int").alias("majority"))
 
 
+@one_job
 def credit_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job; writes the imputed table, WoE/IV table, selected features, split,
     per-model test predictions and the metrics table, and returns the metrics."""
@@ -363,7 +393,7 @@ def credit_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
         metrics.append((name, spark.read.parquet(path)))
     scores = grid_scores(train, feats)
     best = scores.where("best").first()
-    tuned = models.RbfSvm(feats, LABEL, c=best.c, gamma=best.gamma)
+    tuned = models.RbfSvm(feats, LABEL, c=best.c, gamma=best.gamma, dim=GRID_DIMENSIONS, max_iter=GRID_ITERATIONS)
     sinks.write_table(models.fit_predict(tuned, train, test, ID), f"{out}/predictions/svm_tuned")
     metrics.append(("svm_tuned", spark.read.parquet(f"{out}/predictions/svm_tuned")))
     sinks.write_table(stack_predict(train, test, feats), f"{out}/predictions/stacking")
