@@ -50,13 +50,13 @@ def numeric_summary(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (
 def text_summary(df: DataFrame, columns: Sequence[str], name: str = "column_name") -> DataFrame:
     """Per text column: non-null count, distinct values, most frequent value (ties to the
     smallest by code point) and its frequency."""
-    long = to_long(df, [], columns, name, cast="string").where(F.col("value").isNotNull())
-    freq = long.groupBy(name, "value").agg(F.count(F.lit(1)).alias("cnt"))
+    long = to_long(df, [], columns, name, cast="string")
+    freq = long.groupBy(name, "value").agg(F.count("value").alias("cnt"))
     return freq.groupBy(name).agg(
         F.sum("cnt").alias("count"),
-        F.count(F.lit(1)).alias("unique"),
-        F.min_by("value", F.struct(-F.col("cnt"), F.col("value"))).alias("top"),
-        F.max("cnt").alias("freq"),
+        F.count("value").alias("unique"),
+        F.min_by("value", F.when(F.col("value").isNotNull(), F.struct(-F.col("cnt"), F.col("value")))).alias("top"),
+        F.max(F.when(F.col("value").isNotNull(), F.col("cnt"))).alias("freq"),
     )
 
 

@@ -16,21 +16,21 @@ from quarry.functions.columns import col
 from quarry.operators.quantiles import quantile_edges
 
 
-def bin_index(value: str | Column, edges: str | Column, right: bool = True) -> Column:
+def bin_index(value: str | Column, edges: str | Column, right: bool = True, closed_ends: bool = False) -> Column:
     """0-based bin of ``value`` among sorted ``edges``; NULL when outside.
 
-    ``right=True`` gives ``(e[i], e[i+1]]`` with the first bin closed on the
-    left; ``right=False`` gives ``[e[i], e[i+1])`` with the last bin closed on
-    the right. A single edge makes one bin 0 that holds only that value.
+    ``right=True`` gives ``(e[i], e[i+1]]``, ``right=False`` gives ``[e[i], e[i+1])``;
+    with ``closed_ends`` the outermost edge that this leaves out belongs to its bin
+    too. A single edge makes one bin 0 that holds only that value.
     """
     v, e = col(value), col(edges)
     n = F.size(e)
     if right:
         below = F.size(F.filter(e, lambda x: x < v))
-        idx = F.when(v == F.element_at(e, 1), F.lit(0)).otherwise(below - 1)
+        idx = F.when(v == F.element_at(e, 1), F.lit(0)).otherwise(below - 1) if closed_ends else below - 1
     else:
         upto = F.size(F.filter(e, lambda x: x <= v))
-        idx = F.when(v == F.element_at(e, -1), n - 2).otherwise(upto - 1)
+        idx = F.when(v == F.element_at(e, -1), n - 2).otherwise(upto - 1) if closed_ends else upto - 1
     single = F.when(v == F.element_at(e, 1), F.lit(0))
     ranged = F.when((idx >= 0) & (idx <= n - 2), idx)
     return F.when(v.isNull(), F.lit(None)).when(n == 1, single).otherwise(ranged).cast("int")
@@ -71,7 +71,7 @@ def qcut(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] =
         joined = df.join(edges, list(by), "left")
     else:
         joined = df.withColumn("edges", edges.select("edges").scalar())
-    joined = joined.withColumn(out, bin_index(F.col(value).cast("double"), "edges"))
+    joined = joined.withColumn(out, bin_index(F.col(value).cast("double"), "edges", closed_ends=True))
     if with_bounds:
         lo, hi = bin_bounds(out, "edges")
         joined = joined.withColumn("lo", lo).withColumn("hi", hi)

@@ -187,8 +187,7 @@ def upsample_ffill(df: DataFrame, keys: Sequence[str], day: str, values: Sequenc
 
     spans = df.groupBy(*keys).agg(F.min(day).alias("__lo"), F.max(day).alias("__hi"))
     grid = spans.select(*keys, F.explode(F.sequence("__lo", "__hi")).alias(day))
-    if weekdays_only:
-        grid = grid.where(~F.dayofweek(day).isin(1, 7))
     j = grid.join(df.select(*keys, day, *values), list(keys) + [day], "left")
     w = Window.partitionBy(*keys).orderBy(day).rowsBetween(Window.unboundedPreceding, 0)
-    return j.select(*keys, day, *[F.last(v, ignorenulls=True).over(w).alias(v) for v in values])
+    filled = j.select(*keys, day, *[F.last(v, ignorenulls=True).over(w).alias(v) for v in values])
+    return filled.where(~F.dayofweek(day).isin(1, 7)) if weekdays_only else filled

@@ -51,27 +51,26 @@ def ewm_mean(df: DataFrame, value: str, keys: Sequence[str], order: str, span: f
     """Adjusted exponentially weighted mean ``sum w^i x[t-i] / sum w^i`` over each series,
     ``w = 1 - 2/(span+1)``, for rows with a value.
 
-    Rows are numbered per series and cut into blocks of ``block`` rows. Within a block the
-    numerator is a rebased running sum ``w^r * sum(w^-r_j x_j)`` (exponents stay below
-    ``block``, so nothing overflows); the two preceding blocks' end values are carried in
-    from a per-block table, older blocks weigh less than ``w ** (2 * block)``, below double
-    precision. The denominator is the closed form ``(1 - w^(t+1)) / (1 - w)``.
+    Rows are numbered per series and cut into blocks of at most ``block`` rows, fewer for
+    short spans. Within a block the numerator is a rebased running sum
+    ``w^r * sum(w^-r_j x_j)``, whose exponents stay within double range; a per-block table
+    carries in the sum of all earlier blocks. The denominator is the closed form
+    ``(1 - w^(t+1)) / (1 - w)``. A span of 1 gives the values themselves.
     """
     w = 1.0 - 2.0 / (span + 1.0)
+    if w <= 0:
+        return df.withColumn(out, F.col(value).cast("double"))
     lw = math.log(w)
+    block = max(1, min(block, int(-500 / lw)))
     series = Window.partitionBy(*keys).orderBy(order)
     rows = df.withColumn("__idx", F.row_number().over(series) - 1)
     rows = rows.withColumn("__blk", F.floor(F.col("__idx") / block)).withColumn("__r", F.col("__idx") % block)
     in_block = Window.partitionBy(*keys, "__blk").orderBy("__r").rowsBetween(Window.unboundedPreceding, 0)
     local = F.exp(F.col("__r") * lw) * F.sum(F.exp(-F.col("__r") * lw) * F.col(value)).over(in_block)
     rows = rows.withColumn("__local", local)
-    blocks = rows.groupBy(*keys, "__blk").agg(
-        F.max_by("__local", "__r").alias("__end"), F.count(F.lit(1)).alias("__len")
-    )
-    by_block = Window.partitionBy(*keys).orderBy("__blk")
-    prev1, prev2 = F.lag("__end", 1).over(by_block), F.lag("__end", 2).over(by_block)
-    len1 = F.lag("__len", 1).over(by_block)
-    carry = F.coalesce(prev1, F.lit(0.0)) + F.exp(F.coalesce(len1, F.lit(0)) * lw) * F.coalesce(prev2, F.lit(0.0))
+    blocks = rows.groupBy(*keys, "__blk").agg(F.max_by("__local", "__r").alias("__end"))
+    earlier = Window.partitionBy(*keys).orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = F.aggregate(F.collect_list("__end").over(earlier), F.lit(0.0), lambda total, end: total * math.exp(block * lw) + end)
     blocks = blocks.select(*keys, "__blk", carry.alias("__carry"))
     joined = rows.join(blocks, list(keys) + ["__blk"])
     num = F.col("__local") + F.exp((F.col("__r") + 1) * lw) * F.col("__carry")

@@ -92,9 +92,10 @@ def market_returns_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def yearly_pair_corr(spark: SparkSession, data_dir: str, ticker_a: str | None = None,
                      ticker_b: str | None = None) -> DataFrame:
     """Per year: correlation of two tickers' daily returns (default: the two smallest tickers)."""
-    rets = with_returns(read_clean_quotes(spark, data_dir)).where(F.col("ret").isNotNull())
+    quotes = read_clean_quotes(spark, data_dir)
+    rets = with_returns(quotes).where(F.col("ret").isNotNull())
     if ticker_a is None or ticker_b is None:
-        first_two = [r.ticker for r in rets.select("ticker").distinct().orderBy("ticker").limit(2).collect()]
+        first_two = [r.ticker for r in quotes.select("ticker").distinct().orderBy("ticker").limit(2).collect()]
         ticker_a, ticker_b = (first_two + [None, None])[:2]
     a = rets.where(F.col("ticker") == ticker_a).select("trade_date", F.col("ret").alias("ra"))
     b = rets.where(F.col("ticker") == ticker_b).select("trade_date", F.col("ret").alias("rb"))
@@ -145,13 +146,13 @@ def business_day_ffill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's closes on a Monday-to-Friday grid, carrying the last close forward."""
     q = read_clean_quotes(spark, data_dir).withColumn("day", F.to_date("trade_date"))
     spans = q.groupBy("ticker").agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
-    grid = spans.select("ticker", F.explode(F.sequence("lo", "hi")).alias("day")).where(is_weekday("day"))
+    grid = spans.select("ticker", F.explode(F.sequence("lo", "hi")).alias("day"))
     joined = grid.join(q.select("ticker", "day", "close"), ["ticker", "day"], "left")
     return joined.select(
         "ticker", "day",
         forward_fill("close", KEY, "day").alias("close"),
         F.col("close").isNull().alias("filled"),
-    )
+    ).where(is_weekday("day"))
 
 
 def index_asof_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,127 +4,137 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import clean, joins, reshape, sampling, timeseries, windows
+from quarry.operators.aggregate import text_summary
 from quarry.operators.binning import category_codes, cut_edges
 from quarry.operators.matrices import block_sum, diagonal_of_product, matrix_multiply, neighbour_sum, symmetrize
 from quarry.operators.quantiles import exact_quantiles
 
 
-def test_average_first_and_max_ranks(spark):
-    df = spark.createDataFrame([(i, v) for i, v in enumerate([7, -5, 7, 4, 2, 0, 4])], "pos long, v long")
+def test_tied_values_share_their_mean_rank(spark):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate([30, 10, 30, 30, 20, 10])], "pos long, v long")
     got = df.withColumn("g", F.lit(1)).withColumn("r", windows.average_rank("v", ["g"])).orderBy("pos")
-    assert [r.r for r in got.collect()] == [6.5, 1, 6.5, 4.5, 3, 2, 4.5]
+    assert [r.r for r in got.collect()] == [5, 1.5, 5, 5, 3, 1.5]
 
 
 def test_duplicates_keep_first_and_last(spark):
-    rows = [("one", 1), ("two", 1), ("one", 2), ("two", 3), ("one", 3), ("two", 4), ("two", 4)]
-    df = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(rows)], "pos long, k1 string, k2 long")
-    flagged = clean.flag_duplicates(df, ["k1", "k2"], ["pos"]).orderBy("pos").collect()
-    assert [r.duplicated for r in flagged] == [False] * 6 + [True]
-    first = clean.drop_duplicates(df, ["k1"], ["pos"]).orderBy("pos")
-    assert [r.pos for r in first.collect()] == [0, 1]
-    last = clean.drop_duplicates(df, ["k1", "k2"], ["pos"], keep="last")
-    assert 5 not in {r.pos for r in last.collect()}
+    rows = [("red", 5), ("blue", 5), ("red", 5), ("red", 6), ("blue", 5)]
+    df = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(rows)], "pos long, colour string, size long")
+    flagged = clean.flag_duplicates(df, ["colour", "size"], ["pos"]).orderBy("pos").collect()
+    assert [r.duplicated for r in flagged] == [False, False, True, False, True]
+    first = clean.drop_duplicates(df, ["colour"], ["pos"])
+    assert {r.pos for r in first.collect()} == {0, 1}
+    last = clean.drop_duplicates(df, ["colour", "size"], ["pos"], keep="last")
+    assert {r.pos for r in last.collect()} == {2, 3, 4}
 
 
-def test_cut_ages(spark):
-    ages = [20, 22, 25, 27, 21, 23, 37, 31, 61, 45, 41, 32]
-    df = spark.createDataFrame([(i, a) for i, a in enumerate(ages)], "pos long, age long")
-    got = cut_edges(df, "age", [18, 25, 35, 60, 100]).orderBy("pos")
-    assert [r.bin for r in got.collect()] == [0, 0, 0, 1, 0, 0, 2, 1, 3, 2, 2, 1]
+def test_fixed_edges_leave_out_the_lowest(spark):
+    depths = [0.0, 0.5, 10.0, 10.5, 200.0, 200.5, None]
+    df = spark.createDataFrame([(i, d) for i, d in enumerate(depths)], "pos long, depth double")
+    right = cut_edges(df, "depth", [0, 10, 50, 200]).orderBy("pos")
+    assert [r.bin for r in right.collect()] == [None, 0, 0, 1, 2, None, None]
+    left = cut_edges(df, "depth", [0, 10, 50, 200], right=False).orderBy("pos")
+    assert [r.bin for r in left.collect()] == [0, 0, 1, 1, None, None, None]
+
+
+@pytest.mark.parametrize("span", [1.0, 1.5, 30.0, 1000.0])
+def test_ewm_matches_pandas(spark, span):
+    values = np.random.default_rng(5).normal(50, 9, 1700)
+    df = spark.createDataFrame([(1, i, float(v)) for i, v in enumerate(values)], "g long, t long, v double")
+    got = windows.ewm_mean(df, "v", ["g"], "t", span, "m").orderBy("t").toPandas()
+    assert np.allclose(got["m"], pd.Series(values).ewm(span=span).mean(), rtol=1e-9)
+
+
+def test_weekday_grid_carries_weekend_values(spark):
+    df = spark.createDataFrame([("k", dt.date(2024, 3, 1), 1.0), ("k", dt.date(2024, 3, 2), 2.0), ("k", dt.date(2024, 3, 5), 3.0)],
+                               "key string, day date, v double")  # Friday, Saturday, Tuesday
+    got = timeseries.upsample_ffill(df, ["key"], "day", ["v"]).orderBy("day").collect()
+    assert [(r.day.day, r.v) for r in got] == [(1, 1.0), (4, 2.0), (5, 3.0)]
+
+
+def test_text_summary_keeps_columns_without_values(spark):
+    df = spark.createDataFrame([("x", None), ("x", None), ("y", None)], "a string, b string")
+    got = {r.column_name: (r["count"], r.unique, r.top, r.freq) for r in text_summary(df, ["a", "b"]).collect()}
+    assert got == {"a": (3, 2, "x", 2), "b": (0, 0, None, None)}
 
 
 def test_alignment_and_patching(spark):
-    a = spark.createDataFrame([("Ohio", 35000), ("Texas", 71000), ("Oregon", 16000), ("Utah", 5000)], "state string, v long")
-    b = spark.createDataFrame([("California", None), ("Ohio", 35000), ("Oregon", 16000), ("Texas", 71000)],
-                              "state string, v long")
-    got = {r.state: r.v for r in joins.aligned_arithmetic(a, b, ["state"], "v").collect()}
-    assert got == {"Ohio": 70000, "Texas": 142000, "Oregon": 32000, "California": None, "Utah": None}
-    x = spark.createDataFrame([(0, 1.0, None), (1, None, 2.0), (2, 5.0, None), (3, None, 6.0)], "k long, a double, b double")
-    y = spark.createDataFrame([(0, 5.0, None), (1, 4.0, 3.0), (2, None, 4.0), (3, 3.0, 6.0), (4, 7.0, 8.0)],
-                              "k long, a double, b double")
+    a = spark.createDataFrame([("pine", 3), ("oak", 8), ("elm", 1)], "tree string, v long")
+    b = spark.createDataFrame([("oak", 2), ("elm", None), ("fir", 6)], "tree string, v long")
+    got = {r.tree: r.v for r in joins.aligned_arithmetic(a, b, ["tree"], "v").collect()}
+    assert got == {"oak": 10, "elm": None, "pine": None, "fir": None}
+    x = spark.createDataFrame([(10, 0.5, None), (11, None, None)], "k long, a double, b double")
+    y = spark.createDataFrame([(10, 9.0, 2.5), (11, 1.5, None), (12, None, 4.5)], "k long, a double, b double")
     got = {r.k: (r.a, r.b) for r in joins.combine_first(x, y, ["k"]).collect()}
-    assert got == {0: (1.0, None), 1: (4.0, 2.0), 2: (5.0, 4.0), 3: (3.0, 6.0), 4: (7.0, 8.0)}
+    assert got == {10: (0.5, 2.5), 11: (1.5, None), 12: (None, 4.5)}
 
 
 def test_null_safe_join_and_suffixes(spark):
-    left = spark.createDataFrame([("b", 0), ("b", 1), ("a", 2), ("c", 3), ("a", 4), ("a", 5), ("b", 6), (None, 7)],
-                                 "key string, data long")
-    right = spark.createDataFrame([("a", 0), ("b", 1), ("d", 2), (None, 3)], "key string, data long")
+    left = spark.createDataFrame([("x", 10), ("x", 11), ("y", 12), (None, 13)], "key string, size long")
+    right = spark.createDataFrame([("x", 20), ("x", 21), ("z", 22), (None, 23)], "key string, size long")
     inner = joins.join_keys(left, right, ["key"], "inner")
-    assert inner.count() == 7 and {"data_x", "data_y"} <= set(inner.columns)
-    assert joins.join_keys(left, right, ["key"], "outer").count() == 9
+    assert {(r.key, r.size_x, r.size_y) for r in inner.collect()} == {
+        ("x", 10, 20), ("x", 10, 21), ("x", 11, 20), ("x", 11, 21), (None, 13, 23)}
+    assert joins.join_keys(left, right, ["key"], "outer").count() == 7
 
 
 def test_crosstab_and_margins(spark):
-    rows = [(1, "USA", "Right"), (2, "Japan", "Left"), (3, "USA", "Right"), (4, "Japan", "Right"), (5, "Japan", "Left"),
-            (6, "Japan", "Right"), (7, "USA", "Right"), (8, "USA", "Left"), (9, "Japan", "Right"), (10, "USA", "Right")]
-    df = spark.createDataFrame(rows, "sample long, nationality string, hand string")
-    got = {r.nationality: (r.Left, r.Right, r.All) for r in reshape.crosstab(df, ["nationality"], "hand", ["Left", "Right"]).collect()}
-    assert got == {"Japan": (2, 3, 5), "USA": (1, 4, 5), "All": (3, 7, 10)}
-    m = reshape.with_margins(df, "nationality", "hand", [F.count(F.lit(1)).alias("n")])
-    assert {(r.nationality, r.hand): r.n for r in m.collect()}[("All", "All")] == 10
+    rows = [("north", "wet"), ("north", "dry"), ("north", "dry"), ("south", "wet")]
+    df = spark.createDataFrame(rows, "side string, ground string")
+    got = {r.side: (r.dry, r.wet, r.All) for r in reshape.crosstab(df, ["side"], "ground", ["dry", "wet"]).collect()}
+    assert got == {"north": (2, 1, 3), "south": (0, 1, 1), "All": (2, 2, 4)}
+    m = reshape.with_margins(df, "side", "ground", [F.count(F.lit(1)).alias("n")])
+    assert {(r.side, r.ground): r.n for r in m.collect()}[("All", "All")] == 4
 
 
 def test_melt_round_trip(spark):
-    df = spark.createDataFrame([("foo", 1, 4, 7), ("bar", 2, 5, 8), ("baz", 3, 6, 9)], "key string, A long, B long, C long")
+    df = spark.createDataFrame([("mon", 12, 31), ("tue", 15, 28)], "key string, low long, high long")
     long = reshape.melt(df, ["key"])
-    assert long.count() == 9
-    back = reshape.pivot(long, ["key"], "variable", "value", ["A", "B", "C"])
+    assert long.count() == 4
+    back = reshape.pivot(long, ["key"], "variable", "value", ["low", "high"])
     assert back.exceptAll(df).count() == 0
 
 
-def test_group_transform_stats(spark):
-    rows = [(k, float(i)) for i, k in enumerate("abcabcabcabc")]
-    df = spark.createDataFrame(rows, "key string, value double")
-    z = df.withColumn("z", windows.group_zscore("value", ["key"]))
-    means = {r.key: r.m for r in df.groupBy("key").agg(F.avg("value").alias("m")).collect()}
-    assert means == {"a": 4.5, "b": 5.5, "c": 6.5}
-    assert z.where(F.col("z").isNull()).count() == 0
+def test_group_zscore(spark):
+    df = spark.createDataFrame([("p", 1.0), ("p", 3.0), ("p", 5.0), ("q", 7.0), ("q", 7.0)], "key string, value double")
+    z = [(r.key, r.z) for r in df.withColumn("z", windows.group_zscore("value", ["key"])).orderBy("key", "value").collect()]
+    assert z == [("p", -1.0), ("p", 0.0), ("p", 1.0), ("q", None), ("q", None)]
 
 
-def test_resample_minutes(spark):
-    start = dt.datetime(2000, 1, 1)
-    df = spark.createDataFrame([(start + dt.timedelta(minutes=i), i) for i in range(12)], "ts timestamp_ntz, v long")
-    right = timeseries.resample_fixed(df, "ts", 300, [F.sum("v").alias("s")], closed="right", label="left")
-    got = [(r.bin_label, r.s) for r in right.orderBy("bin_label").collect()]
-    assert [s for _, s in got] == [0, 15, 40, 11]
-    assert got[0][0] == dt.datetime(1999, 12, 31, 23, 55)
-    ohlc = timeseries.resample_ohlc(df, "ts", "v", 300).orderBy("bin_label").collect()
-    assert [(r.open, r.high, r.low, r.close) for r in ohlc] == [(0, 4, 0, 4), (5, 9, 5, 9), (10, 11, 10, 11)]
+def test_resample_seconds(spark):
+    start = dt.datetime(2023, 6, 5, 9, 0)
+    df = spark.createDataFrame([(start + dt.timedelta(seconds=20 * i), 10 * i) for i in range(7)], "ts timestamp_ntz, v long")
+    right = timeseries.resample_fixed(df, "ts", 60, [F.sum("v").alias("s")], closed="right", label="left").orderBy("bin_label").collect()
+    assert [(r.bin_label.minute, r.s) for r in right] == [(59, 0), (0, 60), (1, 150)]
+    ohlc = timeseries.resample_ohlc(df, "ts", "v", 60).orderBy("bin_label").collect()
+    assert [(r.open, r.high, r.low, r.close) for r in ohlc] == [(0, 20, 0, 20), (30, 50, 30, 50), (60, 60, 60, 60)]
 
 
 def test_month_ends_third_fridays_and_dst(spark):
-    df = spark.createDataFrame([(dt.date(2011, 11, 17),)], "d date")
+    df = spark.createDataFrame([(dt.date(2024, 1, 10),)], "d date")
     r = df.select(timeseries.month_end_offset("d", 2).alias("a"), timeseries.rollforward("d").alias("b"),
                   timeseries.rollback("d").alias("c")).first()
-    assert (r.a, r.b, r.c) == (dt.date(2011, 12, 31), dt.date(2011, 11, 30), dt.date(2011, 10, 31))
-    fr = timeseries.calendar_range(spark, dt.date(2012, 1, 1), dt.date(2012, 9, 1), "WOM-3FRI").orderBy("day")
-    assert [x.day.day for x in fr.collect()] == [20, 17, 16, 20, 18, 15, 20, 17]
-    t = spark.createDataFrame([(dt.datetime(2012, 11, 4, 0, 30),), (dt.datetime(2012, 3, 11, 2, 30),),
-                               (dt.datetime(2012, 11, 4, 1, 30),)], "ts timestamp_ntz")
+    assert (r.a, r.b, r.c) == (dt.date(2024, 2, 29), dt.date(2024, 1, 31), dt.date(2023, 12, 31))
+    fr = timeseries.calendar_range(spark, dt.date(2024, 1, 1), dt.date(2024, 4, 1), "WOM-3FRI").orderBy("day")
+    assert [x.day.day for x in fr.collect()] == [19, 16, 15]
+    t = spark.createDataFrame([(dt.datetime(2024, 11, 3, 0, 15),), (dt.datetime(2024, 3, 10, 2, 15),),
+                               (dt.datetime(2024, 11, 3, 1, 15),)], "ts timestamp_ntz")
     utc = [x.u for x in t.select(timeseries.tz_localize("ts", "America/New_York").alias("u")).collect()]
-    assert utc[0] == dt.datetime(2012, 11, 4, 4, 30) and utc[1] is None and utc[2] is None
-    later = t.limit(1).select(timeseries.tz_convert(F.col("ts") + F.expr("INTERVAL 4 HOURS") + F.expr("INTERVAL 2 HOURS"),
-                                                    "America/New_York").alias("x")).first().x
-    assert later == dt.datetime(2012, 11, 4, 1, 30)
+    assert utc == [dt.datetime(2024, 11, 3, 4, 15), None, None]
 
 
-def test_weighted_slots_and_moving_average(spark):
-    df = spark.createDataFrame(list(zip([1, 3, 9, 3, 4, 1], [1.0, 2.0, 3.0, 4.0, 5.0, 6.0])), "i long, w double")
-    slots = spark.range(10).select(F.col("id").alias("i")).join(df.groupBy("i").agg(F.sum("w").alias("w")), "i", "left")
-    got = [r.w or 0 for r in slots.orderBy("i").collect()]
-    assert got == [0, 7, 0, 6, 5, 0, 0, 0, 0, 3]
-    v = spark.createDataFrame([(i, float(i)) for i in range(20)], "pos long, v double").withColumn("g", F.lit(0))
-    ma = v.withColumn("m", windows.rolling_mean("v", ["g"], "pos", 3)).where("m is not null").orderBy("pos")
-    assert [r.m for r in ma.collect()] == [float(x) for x in range(1, 19)]
+def test_moving_average(spark):
+    v = spark.createDataFrame([(1, i, float(i * i)) for i in range(6)], "g long, pos long, v double")
+    ma = v.withColumn("m", windows.rolling_mean("v", ["g"], "pos", 2)).where("m is not null").orderBy("pos")
+    assert [r.m for r in ma.collect()] == [0.5, 2.5, 6.5, 12.5, 20.5]
 
 
 def test_quantiles_match_numpy(spark):
-    import numpy as np
-
     rng = np.random.default_rng(3)
     vals = np.concatenate([rng.normal(size=500), np.zeros(100), [np.nan] * 0])
     df = spark.createDataFrame([(i % 3, float(x)) for i, x in enumerate(vals)] + [(0, None)], "g long, x double")
@@ -149,8 +159,6 @@ def test_codes_sampling_and_row_index(spark):
 
 
 def test_matrix_operators(spark):
-    import numpy as np
-
     a = np.arange(16.0).reshape(4, 4)
     b = np.arange(16.0, 32.0).reshape(4, 4)
 
