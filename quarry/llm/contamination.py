@@ -11,13 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.sides import small_side
 from quarry.llm.words import shingle_hashes, simhash, words
 from quarry.session import stored
 
 #: Fingerprints are looked up by four blocks of 16 bits.
 BLOCKS = 4
-#: A shingle table of up to this many rows is sent to every executor.
-BROADCAST_ROWS = 1_000_000
 
 
 def _blocks(fingerprint: Column) -> list[Column]:
@@ -51,9 +50,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5,
     nothing; rows without a ``doc_id`` are reported with a null id; repeated rows count once.
     """
     items = benchmark_items(benchmark, shingle_words)
-    places = stored(items.select("size", F.posexplode("hashes").alias("place", "hash")).distinct())
-    if places.count() <= BROADCAST_ROWS:
-        places = F.broadcast(places)
+    places = small_side(items.select("size", F.posexplode("hashes").alias("place", "hash")).distinct())
     texts = docs.select("doc_id", F.xxhash64("text").alias("row"), words(F.col("text")).alias("w")).select(
         "doc_id", "row", shingle_hashes(F.col("w"), shingle_words).alias("hashes"))
     windows = (
@@ -63,7 +60,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5,
     )
     cut = (
         docs.select("doc_id", F.xxhash64("text").alias("row"), "text")
-        .join(windows, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("row") == F.col("_row")))
+        .join(small_side(windows, "1 + size(windows)"), F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("row") == F.col("_row")))
         .select("doc_id", "windows", words(F.col("text")).alias("w"))
         .select("doc_id", "windows", shingle_hashes(F.col("w"), shingle_words).alias("hashes"))
         .select("doc_id", "hashes", F.explode("windows").alias("window"))
@@ -88,4 +85,5 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5,
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item; rows without a ``doc_id`` stay."""
-    return docs.join(contaminated(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    found = small_side(contaminated(docs, benchmark).select("doc_id").distinct())
+    return docs.join(found, "doc_id", "left_anti").select(docs.columns)

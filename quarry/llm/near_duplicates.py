@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.graph import connected_components
+from quarry.llm.sides import small_side
 from quarry.session import stored
 
 #: Shingles hashed before their bits are added up, so that long texts need little memory.
@@ -122,4 +123,4 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     """
     groups = near_duplicate_groups(docs, shingle_words, max_bits)
     gone = groups.where("doc_id > component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(small_side(gone), "doc_id", "left_anti").select(docs.columns)

@@ -17,6 +17,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.sides import small_side
 from quarry.llm.split import held_out
 from quarry.session import stored
 
@@ -165,4 +166,4 @@ def quality_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -
 def drop_low_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
     """``docs`` without the documents scored below ``threshold``; rows without a ``doc_id`` stay."""
     rejected = quality_scores(docs, labels, threshold).where("predicted = 0").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(small_side(rejected), "doc_id", "left_anti").select(docs.columns)
