@@ -48,11 +48,14 @@ def _vectors(notices: dict[str, str]) -> tuple[dict[str, float], float, dict[str
 
 
 def _telling_words(vectors: dict[str, dict[str, float]], similarity: float) -> list[str]:
-    """Words of which a line must hold one to reach ``similarity`` with any notice."""
+    """Words of which a line must hold one to reach ``similarity`` with any notice.
+
+    Any order of a notice's words gives such a set; long words come first, as few lines hold them.
+    """
     telling = set()
     for vector in vectors.values():
         rest = 1.0
-        for word, weight in sorted(vector.items(), key=lambda item: (-item[1], item[0])):
+        for word, weight in sorted(vector.items(), key=lambda item: (-len(item[0]), -item[1], item[0])):
             if rest < similarity * similarity:
                 break
             telling.add(word)
