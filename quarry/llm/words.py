@@ -32,35 +32,31 @@ def shingle_hashes(word_list: Column, size: int = 5) -> Column:
     return bound(word_list, hashes)
 
 
-def _no_bits() -> Column:
-    return F.struct(*(F.lit(0).cast("bigint").alias(f"lane{k}") for k in range(8)))
+def _bit_counts(hashes: Column) -> list[Column]:
+    """Eight longs: byte ``j`` of the ``k``-th counts the hashes with bit ``8 * j + k``.
 
+    One plain sum for each is much cheaper than one pass that carries a struct of all eight.
+    """
+    def count(k: int) -> Column:
+        return F.aggregate(hashes, F.lit(0).cast("bigint"),
+                           lambda n, h: n + F.shiftrightunsigned(h, k).bitwiseAND(F.lit(_LANES)))
 
-def _count_bits(lanes: Column, h: Column) -> Column:
-    """Byte ``j`` of lane ``k`` counts bit ``8 * j + k``."""
-    return F.struct(*((lanes[f"lane{k}"] + F.shiftrightunsigned(h, k).bitwiseAND(F.lit(_LANES))).alias(f"lane{k}")
-                      for k in range(8)))
+    return [count(k) for k in range(8)]
 
 
 def _short_simhash(hashes: Column) -> Column:
     """Lifted counts reach 64 exactly when they exceed half the number of hashes."""
     lift = (F.lit(63) - F.floor(F.size(hashes) / 2)) * F.lit(_LANES)
-
-    def gather(lanes: Column) -> Column:
-        bits = F.lit(0).cast("bigint")
-        for k in range(8):
-            over = F.shiftrightunsigned(lanes[f"lane{k}"] + lift, 6).bitwiseAND(F.lit(_LANES))
-            bits = bits.bitwiseOR(F.shiftleft(over, k))
-        return bits
-
-    return F.aggregate(hashes, _no_bits(), _count_bits, gather)
+    bits = F.lit(0).cast("bigint")
+    for k, ones in enumerate(_bit_counts(hashes)):
+        bits = bits.bitwiseOR(F.shiftleft(F.shiftrightunsigned(ones + lift, 6).bitwiseAND(F.lit(_LANES)), k))
+    return bits
 
 
 def _long_simhash(hashes: Column) -> Column:
     """Adds up the counts of stretches of hashes before the majority is taken."""
     stretches = F.transform(F.sequence(F.lit(1), F.size(hashes), F.lit(_FULL)),
-                            lambda at: F.aggregate(F.slice(hashes, at, _FULL), _no_bits(), _count_bits,
-                                                       lambda x: F.array(*(x[f"lane{k}"] for k in range(8)))))
+                            lambda at: bound(F.slice(hashes, at, _FULL), lambda part: F.array(*_bit_counts(part))))
     places = F.sequence(F.lit(0), F.lit(63))
     totals = F.aggregate(
         stretches, F.array_repeat(F.lit(0).cast("bigint"), 64),
