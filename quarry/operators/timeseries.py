@@ -121,10 +121,10 @@ def quarter_ordinal(year: str | Column, quarter: str | Column) -> Column:
 
 
 def period_from_text(text: str | Column) -> Column:
-    """``'2001Q3'`` to its quarterly ordinal."""
+    """``'2001Q3'`` to its quarterly ordinal; NULL for text that names no quarter."""
     t = col(text)
-    return quarter_ordinal(F.regexp_extract(t, r"^(\d{4})Q([1-4])$", 1).cast("int"),
-                           F.regexp_extract(t, r"^(\d{4})Q([1-4])$", 2).cast("int"))
+    return quarter_ordinal(F.regexp_extract(t, r"^(\d{4})Q([1-4])$", 1).try_cast("int"),
+                           F.regexp_extract(t, r"^(\d{4})Q([1-4])$", 2).try_cast("int"))
 
 
 def quarter_start(ordinal: str | Column) -> Column:

@@ -7,6 +7,7 @@ never depend on the sampled data.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,19 +34,20 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = N
 
 def whitespace_scan(spark: SparkSession, path: str, names: Sequence[str], types: Sequence[str] | None = None,
                     header: bool = False) -> DataFrame:
-    """Fields separated by runs of white space; values are cast with ``try_cast`` (bad -> NULL)."""
-    lines = spark.read.text(path).select(F.regexp_replace("value", r"^\s+|\s+$", "").alias("line"))
+    """Fields separated by runs of white space; values are cast with ``try_cast`` (bad -> NULL).
+
+    With ``header``, the first line of every file is left out.
+    """
+    # One column per line: the separator is a character that text files do not hold.
+    whole = spark.read.schema("value string").csv(path, sep="\x01", quote="", escape="", header=header)
+    lines = whole.select(F.regexp_replace("value", r"^\s+|\s+$", "").alias("line"))
     lines = lines.where(F.col("line") != "")
     parts = F.split(F.col("line"), r"\s+")
     cols = []
     for i, n in enumerate(names):
         v = F.get(parts, i)
         cols.append(v.try_cast(types[i]).alias(n) if types else v.alias(n))
-    out = lines.select(*cols)
-    if header:
-        first = names[0]
-        out = out.where(F.col(first).isNotNull() | F.lit(types is None))
-    return out
+    return lines.select(*cols)
 
 
 def apply_null_tokens(df: DataFrame, tokens: Sequence[str] | Mapping[str, Sequence[str]] = DEFAULT_NULL_TOKENS,
@@ -106,11 +108,11 @@ def table_scan(spark: SparkSession, sql: str) -> DataFrame:
 
 def range_source(spark: SparkSession, start: float, stop: float, num: int | None = None, step: float = 1.0,
                  name: str = "x") -> DataFrame:
-    """Evenly spaced values: ``num`` points from start to stop inclusive, or a fixed ``step``."""
+    """Evenly spaced values: ``num`` points from start to stop inclusive, or every ``step`` below stop."""
     if num is not None:
         width = (stop - start) / (num - 1) if num > 1 else 0.0
         return spark.range(num).select((F.lit(start) + F.col("id") * width).alias(name))
-    n = int((stop - start) // step)
+    n = math.ceil((stop - start) / step)
     return spark.range(max(n, 0)).select((F.lit(start) + F.col("id") * step).alias(name))
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from quarry.operators import matrices
+from quarry.operators.timeseries import period_from_text
 from quarry.plans import catalogue
 from quarry.plans import catalogue_sql as S
 from tests.conftest import assert_same_rows, duck
@@ -69,3 +71,23 @@ def test_embeddings_against_numpy(spark, sf001):
     ids = emb["vec_id"].tolist()
     want = np.linalg.norm(x[ids.index(r.vec_id_a)] - x[ids.index(r.vec_id_b)])
     assert abs(r.distance - want) < 1e-6
+
+
+def test_pairs_of_vectors_meet_once_and_factors_fold_over_batches(spark):
+    rows = np.random.default_rng(3).normal(size=(60, 4))
+    df = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "id long, v array<double>").repartition(3)
+    pairs = {(r.id_a, r.id_b): r.distance for r in matrices.pairwise_distance(df, "id", "v", blocks=4).collect()}
+    assert matrices.pairwise_distance(df, "id", "v", blocks=4).count() == len(pairs) == 60 * 59 // 2
+    assert all(abs(d - np.linalg.norm(rows[a] - rows[b])) < 1e-9 for (a, b), d in pairs.items())
+    batch = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        values = [r.value for r in matrices.singular_values(df, "v").orderBy("i").collect()]
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+    assert np.allclose(values, np.linalg.svd(rows, compute_uv=False))
+
+
+def test_text_without_a_quarter_has_no_period(spark):
+    df = spark.createDataFrame([("2011Q3",), ("2011Q7",), ("soon",), (None,)], "t string")
+    assert [r[0] for r in df.select(period_from_text("t")).collect()] == [2011 * 4 + 2, None, None, None]

@@ -34,6 +34,15 @@ def test_delimited_dialects_and_null_tokens(spark):
     assert [(r.id, r.qty, r.amt) for r in got] == [(10, 2, 3.5), (11, 1, None)]
 
 
+def test_white_space_header_is_left_out_and_bad_rows_stay(spark):
+    d = tempfile.mkdtemp(prefix="quarry-files-")
+    p = _write(d, "h.txt", 'code  weight\n x7 "4"\n 12\t5\n')
+    typed = files.whitespace_scan(spark, p, ["code", "weight"], ["long", "long"], header=True)
+    assert sorted(map(tuple, typed.collect()), key=str) == [(12, 5), (None, None)]
+    plain = files.whitespace_scan(spark, p, ["code", "weight"], header=True)
+    assert sorted(map(tuple, plain.collect())) == [("12", "5"), ("x7", '"4"')]
+
+
 def test_json_xml_and_store(spark):
     d = tempfile.mkdtemp(prefix="quarry-files-")
     # invented shipment with nested parcels
@@ -58,6 +67,7 @@ def test_json_xml_and_store(spark):
 def test_sources_and_table_operators(spark):
     r = files.range_source(spark, 0.0, 1.0, num=5).collect()
     assert [x.x for x in r] == [0.0, 0.25, 0.5, 0.75, 1.0]
+    assert [x.x for x in files.range_source(spark, 0, 5, step=2).collect()] == [0, 2, 4]
     u = files.random_source(spark, 1000, seed=3)
     assert u.agg(F.min("x"), F.max("x")).first()[0] >= 0.0
     assert u.exceptAll(files.random_source(spark, 1000, seed=3)).count() == 0
