@@ -1,9 +1,10 @@
 """Benchmark passages, licences and personal data. All texts, numbers and secrets are made up for the tests."""
 
+import pkgutil
 import random
 
 from quarry.llm.contamination import contaminated, drop_contaminated
-from quarry.llm.licenses import license_scan
+from quarry.llm.licenses import HEADERS, TEXTS, license_scan
 from quarry.llm.pseudonyms import pseudonymise
 
 
@@ -36,6 +37,24 @@ def test_licences_come_from_the_file_or_the_nearest_directory(spark):
     assert rows["q/w.py"] == (None, None) and len(rows) == len(files)
 
 
+def test_whole_licences_headers_titles_and_tags(spark):
+    text = {name: pkgutil.get_data("quarry.llm", f"license_texts/{name}.txt").decode() for name in TEXTS}
+    owner = "Copyright (c) 2020 Foo Inc. All rights reserved.\n"
+    comment = lambda t: "".join(f" * {line}\n" for line in t.split("\n"))
+    files = {f"{name}/LICENSE": (owner + t, name) for name, t in text.items()} | {
+        "MIT/src/a.py": ("x = 1", "MIT"),
+        "b.c": ("/*\n * Sorts numbers.\n" + comment(owner + text["BSD-3-Clause"]) + " */\nint x;", "BSD-3-Clause"),
+        "c.c": (comment(owner + HEADERS["GPL-2.0-or-later"]) + "int x;", "GPL-2.0-or-later"),
+        "d.js": (comment(HEADERS["MPL-2.0"]) + "let x;", "MPL-2.0"),
+        "e.py": ("# SPDX-License-Identifier: MIT OR Apache-2.0\n" + owner, "MIT OR Apache-2.0"),
+        "f.md": ("MIT License", "MIT"), "g.md": ("Mozilla Public License Version 2.0", "MPL-2.0"),
+        "h.md": ("GNU GENERAL PUBLIC LICENSE", "GPL-1.0-or-later"), "i.py": (owner, "LicenseRef-All-Rights-Reserved"),
+        "j.py": ("The driving license and the permission slip are on the table.", None),
+    }
+    rows = license_scan(spark.createDataFrame([(p, t) for p, (t, _) in files.items()], "path string, text string")).collect()
+    assert {r.path: r.license for r in rows} == {p: name for p, (_, name) in files.items()}
+
+
 def test_pseudonyms_keep_format_and_link_equal_values(spark):
     cards = ["4111111111111111", "4012888888881881", "5555555555554444"]
     texts = [f"pay {c} now" for c in cards] + [f"again {cards[0]}", "bad 4111111111111112", "born 2001-02-28 not 2001-02-30",
