@@ -27,7 +27,8 @@ def benchmark_items(benchmark: DataFrame, shingle_words: int = 5) -> DataFrame:
     """``item_id, size, shingles, weight, fingerprint`` of every different item with a word.
 
     Items of equal words are one item under their smallest ``item_id``. A shingle weighs one
-    over the number of items that hold it; ``weight`` is an item's total.
+    over the number of items that hold it; ``weight`` is an item's total. Shingles that only the
+    document has weigh as much as the item's do on average, so shared passages are found as well.
     """
     hashed = benchmark.select("item_id", words(F.col("text")).alias("w")).select(
         "item_id", shingle_hashes(F.col("w"), shingle_words).alias("hashes"))
@@ -41,7 +42,7 @@ def benchmark_items(benchmark: DataFrame, shingle_words: int = 5) -> DataFrame:
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, similarity: float = 0.8,
-                 radius: int = 15) -> DataFrame:
+                 radius: int = 19) -> DataFrame:
     """``doc_id, item_id, start, similarity``: each document's best window for each item it holds.
 
     ``start`` is the window's first shingle in the text, from 0. Texts are compared by their
@@ -75,10 +76,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5,
     ).where(F.bit_count(F.col("print").bitwiseXOR(F.col("fingerprint"))) <= radius).select("doc_id", "start", "part", "item_id").distinct()
     shared = F.filter("shingles", lambda s: F.array_contains("part", s["hash"]))
     scored = found.join(items.select("item_id", "shingles", "weight"), "item_id").select(
-        "doc_id", "item_id", "start", "weight", shared.alias("shared"), F.size(F.array_distinct("part")).alias("different")
+        "doc_id", "item_id", "start", "weight", (F.col("weight") / F.size("shingles")).alias("mean"), shared.alias("shared"), F.size(F.array_distinct("part")).alias("different")
     ).select("doc_id", "item_id", "start", (
         F.aggregate("shared", F.lit(0.0), lambda total, s: total + s["weight"])
-        / (F.col("weight") + F.col("different") - F.size("shared"))).alias("similarity"))
+        / (F.col("weight") + (F.col("different") - F.size("shared")) * F.col("mean"))).alias("similarity"))
     return scored.where(F.col("similarity") >= similarity).groupBy("doc_id", "item_id").agg(
         F.max_by("start", F.struct("similarity", -F.col("start"))).alias("start"), F.max("similarity").alias("similarity"))
 

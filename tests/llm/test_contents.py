@@ -27,6 +27,17 @@ def test_passages_are_found_where_they_are(spark):
     assert contaminated(docs, benchmark.limit(0)).count() == contaminated(docs.limit(0), benchmark).count() == 0
 
 
+def test_edited_items_with_a_shared_passage_are_found(spark):
+    rnd = random.Random(3)
+    passage = [f"w{rnd.randrange(10**6)}" for _ in range(55)]
+    items = [" ".join(passage + [f"q{i}{k}" for k in range(5)]) for i in range(5)]
+    edited = items[2].split()
+    edited[25] = "other"
+    docs = spark.createDataFrame([(1, "before it " + " ".join(edited))], "doc_id long, text string")
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    assert 2 in {r.item_id for r in contaminated(docs, benchmark).collect()}
+
+
 def test_licences_come_from_the_file_or_the_nearest_directory(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/x.py", "text\nAll rights reserved."), ("a/b/y.py", None),
              ("a/c/COPYING.txt", "Licensed under the Apache License, Version 2.0."), ("a/c/d/z.py", "own text"), ("q/w.py", ""),
