@@ -22,6 +22,15 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
 
+#: Letters of scripts that put no spaces between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+
+
+def words_or_characters(text: Column) -> Column:
+    """``words``, with every character a word in scripts that put no spaces between words."""
+    return words(F.when(text.rlike(UNSPACED), F.regexp_replace(text, f"({UNSPACED})", " $1 ")).otherwise(text))
+
+
 def shingle_hashes(word_list: Column, size: int = 5) -> Column:
     """Hash of every run of ``size`` words; of the whole list if it is shorter, none if it is empty."""
     def hashes(w: Column) -> Column:

@@ -103,10 +103,17 @@ def test_repeated_and_similar_lines_stay_once(spark):
     rows = {r.doc_id: r for r in drop_repeated_lines(table(spark, texts)).collect()}
     assert rows[0].text == texts[0] and rows[0].lines_removed == 0
     assert rows[1].text == "short one\nAnother own line with words"
-    assert rows[2].text == "short one" and rows[5].text == ""
+    assert rows[2].text == "" and rows[2].lines_removed == 2 and rows[5].text == ""
     assert rows[3].text is None and rows[4].text == ""
 
 
+def test_short_and_unspaced_equal_lines_stay_once(spark):
+    clause = "机器学习模型需要大量的训练数据"
+    texts = [f"Home\n{clause}\n---", f"home.\nAbout us\n{clause}\n---", "About them\nAbout us"]
+    rows = {r.doc_id: r.text for r in drop_repeated_lines(table(spark, texts)).collect()}
+    assert rows == {0: texts[0], 1: "About us\n---", 2: "About them"}
+
+
 @pytest.mark.parametrize("operator", [near_duplicate_groups, exact_duplicates, drop_repeated_lines])
 def test_empty_tables_give_empty_results(spark, operator):
     assert operator(table(spark, [])).count() == 0
