@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.sides import small_side
-from quarry.llm.words import shingle_hashes, simhash, words
+from quarry.llm.words import shingle_hashes, simhash, words_or_characters
 from quarry.session import stored
 
 #: Fingerprints are looked up by four blocks of 16 bits.
@@ -23,16 +23,39 @@ def _blocks(fingerprint: Column) -> list[Column]:
     return [F.shiftrightunsigned(fingerprint, 16 * k).bitwiseAND(F.lit(0xFFFF)) for k in range(BLOCKS)]
 
 
+def short_passages(docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5) -> DataFrame | None:
+    """``doc_id, item_id, start, similarity`` where documents hold all words of an item shorter than a shingle.
+
+    None if there is no such item.
+    """
+    short = stored(
+        benchmark.select("item_id", words_or_characters(F.col("text")).alias("w"))
+        .where(F.size("w").between(1, shingle_words - 1))
+        .groupBy(F.size("w").alias("size"), F.xxhash64("w").alias("hash")).agg(F.min("item_id").alias("item_id")))
+    sizes = sorted(r[0] for r in short.select("size").distinct().collect())
+    if not sizes:
+        return None
+    texts = docs.select("doc_id", words_or_characters(F.col("text")).alias("w"))
+
+    def runs(size: int) -> Column:
+        return F.transform(shingle_hashes(F.col("w"), size), lambda h, i: F.struct(
+            F.lit(size).alias("size"), h.alias("hash"), i.alias("start")))
+
+    return texts.select("doc_id", F.explode(F.concat(*map(runs, sizes))).alias("run")).select("doc_id", "run.*").join(
+        small_side(short), ["size", "hash"]).groupBy("doc_id", "item_id").agg(
+        F.min("start").alias("start")).withColumn("similarity", F.lit(1.0))
+
+
 def benchmark_items(benchmark: DataFrame, shingle_words: int = 5) -> DataFrame:
-    """``item_id, size, shingles, weight, fingerprint`` of every different item with a word.
+    """``item_id, size, shingles, weight, fingerprint`` of every different item with a whole shingle.
 
     Items of equal words are one item under their smallest ``item_id``. A shingle weighs one
     over the number of items that hold it; ``weight`` is an item's total. Shingles that only the
     document has weigh as much as the item's do on average, so shared passages are found as well.
     """
-    hashed = benchmark.select("item_id", words(F.col("text")).alias("w")).select(
+    hashed = benchmark.select("item_id", words_or_characters(F.col("text")).alias("w")).where(F.size("w") >= shingle_words).select(
         "item_id", shingle_hashes(F.col("w"), shingle_words).alias("hashes"))
-    items = stored(hashed.where("size(hashes) > 0").groupBy("hashes").agg(F.min("item_id").alias("item_id")))
+    items = stored(hashed.groupBy("hashes").agg(F.min("item_id").alias("item_id")))
     each = items.select("item_id", F.explode(F.array_distinct("hashes")).alias("hash"))
     weights = each.groupBy("hash").agg((1 / F.count("*")).alias("weight"))
     weighted = each.join(weights, "hash").groupBy("item_id").agg(
@@ -46,13 +69,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5,
     """``doc_id, item_id, start, similarity``: each document's best window for each item it holds.
 
     ``start`` is the window's first shingle in the text, from 0. Texts are compared by their
-    lower-cased letters and digits; an item shorter than a shingle must occur as a whole text
-    of that length. ``radius`` bounds the differing fingerprint bits. Null and empty texts match
+    lower-cased letters and digits, in scripts without spaces by single characters. An item
+    shorter than a shingle is found wherever all its words follow each other. ``radius`` bounds the differing fingerprint bits. Null and empty texts match
     nothing; rows without a ``doc_id`` are reported with a null id; repeated rows count once.
     """
     items = benchmark_items(benchmark, shingle_words)
     places = small_side(items.select("size", F.posexplode("hashes").alias("place", "hash")).distinct())
-    texts = docs.select("doc_id", F.xxhash64("text").alias("row"), words(F.col("text")).alias("w")).select(
+    texts = docs.select("doc_id", F.xxhash64("text").alias("row"), words_or_characters(F.col("text")).alias("w")).select(
         "doc_id", "row", shingle_hashes(F.col("w"), shingle_words).alias("hashes"))
     windows = (
         texts.select("doc_id", "row", F.posexplode_outer("hashes").alias("at", "hash")).join(places, "hash")
@@ -62,7 +85,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5,
     cut = (
         docs.select("doc_id", F.xxhash64("text").alias("row"), "text")
         .join(small_side(windows, "1 + size(windows)"), F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("row") == F.col("_row")))
-        .select("doc_id", "windows", words(F.col("text")).alias("w"))
+        .select("doc_id", "windows", words_or_characters(F.col("text")).alias("w"))
         .select("doc_id", "windows", shingle_hashes(F.col("w"), shingle_words).alias("hashes"))
         .select("doc_id", "hashes", F.explode("windows").alias("window"))
         .select("doc_id", "window.start", F.slice("hashes", F.col("window.start") + 1, F.col("window.size")).alias("part"))
@@ -80,8 +103,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5,
     ).select("doc_id", "item_id", "start", (
         F.aggregate("shared", F.lit(0.0), lambda total, s: total + s["weight"])
         / (F.col("weight") + (F.col("different") - F.size("shared")) * F.col("mean"))).alias("similarity"))
-    return scored.where(F.col("similarity") >= similarity).groupBy("doc_id", "item_id").agg(
+    best = scored.where(F.col("similarity") >= similarity).groupBy("doc_id", "item_id").agg(
         F.max_by("start", F.struct("similarity", -F.col("start"))).alias("start"), F.max("similarity").alias("similarity"))
+    short = short_passages(docs, benchmark, shingle_words)
+    return best if short is None else best.unionByName(short)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
