@@ -2,6 +2,7 @@
 
 import pkgutil
 import random
+import re
 
 from quarry.llm.contamination import contaminated, drop_contaminated
 from quarry.llm.licenses import HEADERS, TEXTS, license_scan
@@ -38,6 +39,14 @@ def test_edited_items_with_a_shared_passage_are_found(spark):
     assert 2 in {r.item_id for r in contaminated(docs, benchmark).collect()}
 
 
+def test_short_and_unspaced_items_are_found_inside_texts(spark):
+    docs = spark.createDataFrame([(1, "We ask: who wrote Hamlet? Nobody knows."), (2, "前面的文字。水在标准大气压下多少度沸腾？后面的文字"),
+                                  (3, "who wrote it"), (4, "Who wrote Hamlet"), (5, "答案是什么呢")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(0, "Who wrote Hamlet?"), (1, "水在标准大气压下多少度沸腾？"), (2, "什么")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.start, r.similarity) for r in contaminated(docs, benchmark).collect()}
+    assert found == {(1, 0, 2, 1.0), (2, 1, 5, 1.0), (4, 0, 0, 1.0), (5, 2, 3, 1.0)}
+
+
 def test_licences_come_from_the_file_or_the_nearest_directory(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/x.py", "text\nAll rights reserved."), ("a/b/y.py", None),
              ("a/c/COPYING.txt", "Licensed under the Apache License, Version 2.0."), ("a/c/d/z.py", "own text"), ("q/w.py", ""),
@@ -84,3 +93,18 @@ def test_pseudonyms_keep_format_and_link_equal_values(spark):
     assert "me@" not in rows[8].text and "abc123" not in rows[8].text and rows[8].values_replaced == 2
     assert rows[9].text is None and rows[10].text == ""
     assert pseudonymise(docs, "other key").where("doc_id = 0").first().text != rows[0].text
+
+
+def test_other_forms_of_dates_phones_and_accounts_are_replaced(spark):
+    values = ["2001-02-28T09:30:00Z", "2001/02/28", "28-02-2001", "+44 20 7946 0958", "+33 6 12 34 56 78", "+49 30 901820", "5550109999",
+              "GB82 WEST 1234 5698 7654 32", "DE89370400440532013000", "GB82WEST12345698765432"]
+    wrong = ["GB83 WEST 1234 5698 7654 32", "2001/02/30", "2001-02-28T29:30"]
+    docs = spark.createDataFrame([(i, f"see {v} then") for i, v in enumerate(values + wrong)], "doc_id long, text string")
+    new = [r.text[4:-5] for r in pseudonymise(docs, "key").orderBy("doc_id").collect()]
+    assert new[len(values):] == wrong
+    for old, other in zip(values, new):
+        assert other != old and re.sub(r"\d", "0", other) == re.sub(r"\d", "0", old)
+    assert new[0][:10].replace("-", "/") == new[1] == "/".join(reversed(new[2].split("-"))) and new[0][11:16] != "09:30"
+    assert [n[:3] for n in new[3:6]] == ["+44", "+33", "+49"] and new[7].replace(" ", "") == new[9]
+    for account in new[8:10]:
+        assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
