@@ -41,8 +41,8 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Every document's place in training sequences of at most 2048 tokens."""
-    return pack(token_pieces(docs, with_ids=False))
+    """Every document's token ids and their place in training sequences of at most 2048 tokens."""
+    return pack(token_pieces(docs))
 
 
 STAGES = [

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from quarry.llm.languages import codewords, identify
 from quarry.llm.packing import Limits, pack, plan_sequences, token_pieces
 from quarry.llm.quality import drop_low_quality, quality_scores
@@ -43,6 +44,11 @@ def test_pieces_hold_the_tokenizers_ids_and_pack_without_gaps(spark):
         assert end <= 2048
 
 
+def test_the_packed_corpus_holds_its_token_ids(spark):
+    rows = corpus_pipeline.packed(spark, documents(spark, ["One text.", "Another one"]), "").collect()
+    assert len(rows) == 2 and all(len(r.ids) == 4 * r.length and zlib.crc32(r.ids) == r.ids_crc32 for r in rows)
+
+
 @pytest.mark.parametrize("by", ["norm", "dot"])
 def test_every_limit_holds_and_few_sequences_are_used(by):
     rnd = random.Random(2)
