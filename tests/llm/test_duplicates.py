@@ -107,6 +107,25 @@ def test_repeated_and_similar_lines_stay_once(spark):
     assert rows[3].text is None and rows[4].text == ""
 
 
+def test_lines_with_changed_words_are_found_at_every_length(spark):
+    rnd = random.Random(1)
+    vocabulary = [f"{n:05x}" for n in rnd.sample(range(16**5), 3000)]
+    texts, changed = [], []
+    for size in (10, 15, 25, 50, 80):
+        for edits in (1, size // 5):
+            for _ in range(40):
+                line = rnd.choices(vocabulary, k=size)
+                other = list(line)
+                for at in rnd.sample(range(size), edits):
+                    other[at] = rnd.choice(vocabulary)
+                texts += [" ".join(line), " ".join(other)]
+                changed += [None, edits]
+    rows = drop_repeated_lines(table(spark, texts)).collect()
+    assert not any(r.lines_removed for r in rows if changed[r.doc_id] is None)
+    assert all(r.lines_removed for r in rows if changed[r.doc_id] == 1)
+    assert sum(r.lines_removed for r in rows) >= 0.97 * len(texts) / 2
+
+
 def test_short_and_unspaced_equal_lines_stay_once(spark):
     clause = "机器学习模型需要大量的训练数据"
     texts = [f"Home\n{clause}\n---", f"home.\nAbout us\n{clause}\n---", "About them\nAbout us"]
