@@ -5,10 +5,13 @@ from __future__ import annotations
 import secrets
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.llm import exact_duplicates as exact
 from quarry.llm import near_duplicates as near
-from quarry.llm import contamination, languages, packing, pseudonyms, quality, repeated_lines, token_lengths
+from quarry.llm import (
+    contamination, fill_in_middle, languages, packing, pseudonyms, quality, repeated_lines, repetition, token_lengths,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,3 +64,16 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with personal data replaced; ``quarry.pseudonym.key`` holds the key, else each run draws one."""
     key = spark.conf.get("quarry.pseudonym.key", None) or secrets.token_hex(32)
     return pseudonyms.pseudonymise(_table(spark, data_dir, "documents").select("doc_id", "text"), key)
+
+
+def fill_in_middle_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is rearranged for infilling, with checksums of the new and of the restored text."""
+    texts = fill_in_middle.fill_in_middle(_table(spark, data_dir, "documents"))
+    back = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return texts.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                        F.sha2("output", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256"))
+
+
+def repetitive_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents repeat themselves too much to learn from, and by how much."""
+    return repetition.repetition_rules(_table(spark, data_dir, "documents"))
