@@ -16,14 +16,20 @@ from pyspark.sql import functions as F
 from quarry.operators.quantiles import exact_quantiles
 
 
+def is_missing(df: DataFrame, column: str) -> Column:
+    """True where ``column`` is NULL, or NaN if it is a floating column."""
+    floating = df.schema[column].dataType.simpleString() in ("double", "float")
+    return F.col(column).isNull() | F.isnan(column) if floating else F.col(column).isNull()
+
+
 def null_flags(df: DataFrame, columns: Sequence[str], suffix: str = "_isnull") -> DataFrame:
-    """A boolean missing indicator per column (NULL, or NaN for floating columns)."""
-    flags = []
-    for c in columns:
-        dt = df.schema[c].dataType.simpleString()
-        miss = F.col(c).isNull() | F.isnan(c) if dt in ("double", "float") else F.col(c).isNull()
-        flags.append(miss.alias(c + suffix))
-    return df.select("*", *flags)
+    """A boolean missing indicator per column."""
+    return df.select("*", *[is_missing(df, c).alias(c + suffix) for c in columns])
+
+
+def missing_columns(df: DataFrame, columns: Sequence[str]) -> Column:
+    """The names among ``columns`` that a row has no value for, in code point order."""
+    return F.array_compact(F.array(*[F.when(is_missing(df, c), F.lit(c)) for c in sorted(columns)]))
 
 
 def dropna_rows(df: DataFrame, how: str = "any", thresh: int | None = None,
@@ -34,8 +40,8 @@ def dropna_rows(df: DataFrame, how: str = "any", thresh: int | None = None,
 
 def dropna_columns(df: DataFrame) -> DataFrame:
     """Drop columns that hold no value at all (one aggregate job decides)."""
-    counts = df.agg(*[F.count(c).alias(c) for c in df.columns]).first().asDict()
-    return df.select(*[c for c in df.columns if counts[c] > 0])
+    filled = df.agg(*[F.count_if(~is_missing(df, c)) for c in df.columns]).first()
+    return df.select(*[c for c, n in zip(df.columns, filled) if n])
 
 
 def fillna_constant(df: DataFrame, value) -> DataFrame:

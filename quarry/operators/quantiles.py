@@ -6,77 +6,51 @@ The quantile at probability ``p`` of ``n`` sorted values is taken at position
 
 Spark's ``percentile`` is exact but merges every distinct value of a group into
 one buffer, which one task must hold. Here the values are first reduced to
-distinct ``(value, count)`` pairs (map-side combined), split into range buckets
-whose bounds come from ``percentile_approx``, and ranked within each bucket in
-parallel. Bucket offsets come from a small table of bucket sizes. Only the rows
-that hold a wanted order statistic are kept. The bounds only balance the work;
-the result is exact whatever they are.
+distinct ``(value, count)`` pairs (map-side combined) and their counts summed up in
+order over range partitions. Only the values that hold a wanted position are kept.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-GROUP_ALL = "__all__"
+from quarry.operators.sampling import prefix_sums
+from quarry.session import stored
 
 
-def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (),
-                    buckets: int = 64, prefix: str = "q") -> DataFrame:
+def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (), prefix: str = "q") -> DataFrame:
     """One row per group of ``by`` with ``n`` and one column per probability.
 
     Column names are ``f"{prefix}{i}"`` for the i-th probability. NULL values are
     ignored; a group without values gives no row.
     """
-    probs = [float(p) for p in probs]
-    g = list(by) if by else [GROUP_ALL]
-    base = df if by else df.withColumn(GROUP_ALL, F.lit(0))
-    vals = base.select(*g, F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
-
-    counted = vals.groupBy(*g, "v").agg(F.count(F.lit(1)).alias("c"))
-    inner = [i / buckets for i in range(1, buckets)]
-    bounds = counted.groupBy(*g).agg(
-        F.percentile_approx("v", inner, 2000).alias("bounds"),
-        F.sum("c").alias("n"),
-    )
-    bucketed = counted.join(bounds, g).withColumn(
-        "b", F.size(F.filter("bounds", lambda x: x < F.col("v")))
-    )
-    sizes = bucketed.groupBy(*g, "b").agg(F.sum("c").alias("bc"))
-    before = Window.partitionBy(*g).orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = sizes.withColumn("offset", F.coalesce(F.sum("bc").over(before), F.lit(0)))
-
-    ranked = bucketed.join(sizes.select(*g, "b", "offset"), g + ["b"])
-    within = Window.partitionBy(*g, "b").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = ranked.withColumn("cum", F.col("offset") + F.sum("c").over(within))
-
-    pos = [F.lit(p) * (F.col("n") - 1) for p in probs]
-    wanted = F.array_distinct(F.array(*[F.floor(x) for x in pos], *[F.ceil(x) for x in pos])).cast("array<bigint>")
-    ranked = ranked.withColumn("wanted", wanted)
-    hits = ranked.where(
-        F.exists("wanted", lambda k: (k >= F.col("cum") - F.col("c")) & (k < F.col("cum")))
-    ).select(
-        *g, "n", F.explode(F.filter("wanted", lambda k: (k >= F.col("cum") - F.col("c")) & (k < F.col("cum")))).alias("k"),
-        "v",
-    )
-    picked = hits.groupBy(*g, "n").agg(F.map_from_entries(F.collect_list(F.struct("k", "v"))).alias("at"))
-
-    outs = []
-    for i, p in enumerate(probs):
-        x = F.lit(p) * (F.col("n") - 1)
-        lo_v = F.element_at("at", F.floor(x).cast("bigint"))
-        hi_v = F.element_at("at", F.ceil(x).cast("bigint"))
-        frac = x - F.floor(x)
-        outs.append(F.when(frac == 0, lo_v).otherwise(lo_v + (hi_v - lo_v) * frac).alias(f"{prefix}{i}"))
-    result = picked.select(*g, "n", *outs)
-    return result.drop(GROUP_ALL) if not by else result
-
-
-def quantile_edges(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (),
-                   buckets: int = 64) -> DataFrame:
+    by = list(by)
+    values = df.select(*by, F.col(value).cast("double").alias("v")).where("v is not null")
+    counted = stored(prefix_sums(values.groupBy(*by, "v").agg(F.count("*").alias("c")), [*by, "v"], ["c"]))
+    before = F.col("cum_c") - F.col("c")
+    if by:
+        groups = counted.groupBy(*by).agg(F.sum("c").alias("n"), F.min(before).alias("start"))
+        placed = counted.join(groups, by)
+    else:
+        placed = counted.withColumns({"n": F.lit(counted.agg(F.sum("c")).first()[0]).cast("long"), "start": F.lit(0)})
+
+    spots = [F.lit(float(p)) * (F.col("n") - 1) for p in probs]
+    wanted = F.array_distinct(F.array(*[F.floor(x) for x in spots], *[F.ceil(x) for x in spots]))
+    held = F.filter(wanted, lambda k: (k >= before - F.col("start")) & (k < F.col("cum_c") - F.col("start")))
+    picked = placed.select(*by, "n", "v", F.explode(held).alias("k")).groupBy(*by, "n").agg(
+        F.map_from_entries(F.collect_list(F.struct("k", "v"))).alias("at"))
+
+    def between(x):
+        low, high = F.element_at("at", F.floor(x)), F.element_at("at", F.ceil(x))
+        return low + F.when(low == high, 0.0).otherwise((high - low) * (x - F.floor(x)))
+
+    return picked.select(*by, "n", *[between(x).alias(f"{prefix}{i}") for i, x in enumerate(spots)])
+
+
+def quantile_edges(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
     """Quantile edges as one sorted, de-duplicated ``edges`` array per group."""
-    q = exact_quantiles(df, value, probs, by, buckets)
-    cols = [F.col(f"q{i}") for i in range(len(probs))]
-    return q.select(*by, "n", F.array_distinct(F.array(*cols)).alias("edges"))
+    q = exact_quantiles(df, value, probs, by)
+    return q.select(*by, "n", F.array_distinct(F.array(*[F.col(f"q{i}") for i in range(len(probs))])).alias("edges"))

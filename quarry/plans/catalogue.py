@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quarry.functions.columns import safe_div, strip_all
 from quarry.operators.aggregate import corr_matrix, to_long
 from quarry.operators.binning import bin_index
+from quarry.operators.row_blocks import mean_rows, neighbour_sums, row_products
 from quarry.sources.tables import read_table
 
 NO_GENRES = "(no genres listed)"
@@ -124,3 +125,15 @@ def embedding_singular_values(spark: SparkSession, data_dir: str) -> DataFrame:
     from quarry.operators.matrices import singular_values
 
     return singular_values(read_table(spark, data_dir, "embeddings"), "embedding")
+
+
+def matrix_neighbour_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum of the eight neighbours of every interior cell of the matrix of all embedding vectors."""
+    return neighbour_sums(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding").withColumnRenamed("id", "vec_id")
+
+
+def embedding_label_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inner product of every embedding vector with the mean vector of every label."""
+    vectors = read_table(spark, data_dir, "embeddings").where("embedding is not null")
+    products = row_products(vectors.select("vec_id", "embedding"), mean_rows(vectors, "label", "embedding"))
+    return products.select(F.col("a").alias("vec_id"), F.col("b").cast("int").alias("label"), F.col("product").alias("similarity"))

@@ -21,7 +21,11 @@ from quarry.functions.columns import hash_uniform, strip_all
 from quarry.operators import features as fe
 from quarry.operators import models
 from quarry.operators.aggregate import to_long, value_counts
-from quarry.operators.binning import category_codes, one_hot
+from quarry.operators.binning import bin_bounds, bin_index, category_codes, one_hot
+from quarry.operators.clean import dropna_columns, missing_columns
+from quarry.operators.quantiles import quantile_edges
+from quarry.operators.regression import group_regression
+from quarry.operators.sampling import row_index, sample_replace
 from quarry.session import run_dir
 from quarry.sources import sinks
 from quarry.sources.tables import read_table
@@ -71,8 +75,8 @@ def one_job(run: Callable) -> Callable:
 
 
 def _stages(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Stored intermediate tables of the running job: the imputed applicants, the binned long
-    table and the WoE table. Writing them cuts the lineage for the stages that follow."""
+    """Intermediate tables of the running job: the imputed applicants, each feature's bin edges, the
+    binned values in long form and the WoE table. All but the long form are stored once."""
     built = _job.get()
     if built is None:
         built = {}
@@ -81,14 +85,11 @@ def _stages(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     out = run_dir(spark, "credit_stages")
     raw = applicants(spark, data_dir)
     imp = sinks.write_and_read(fe.impute_by_type(raw, feature_columns(raw)), out + "/imputed")
-    numeric = feature_columns(imp, ("int", "float"))
-    long = sinks.write_and_read(to_long(imp, [ID, LABEL], numeric, "feature", "value"), out + "/long")
-    from quarry.operators.binning import qcut
-
-    bins = sinks.write_and_read(qcut(long, "value", QUINTILES, by=["feature"]),
-                                out + "/binned")
-    w = sinks.write_and_read(fe.woe_table(bins.where(F.col("bin").isNotNull()), LABEL), out + "/woe")
-    built.update(imputed=imp, binned=bins, woe=w)
+    long = to_long(imp, [ID, LABEL], feature_columns(imp, ("int", "float")), "feature", "value")
+    edges = sinks.write_and_read(quantile_edges(long, "value", QUINTILES, ["feature"]).drop("n"), out + "/edges")
+    binned_values = long.join(F.broadcast(edges), "feature").withColumn("bin", bin_index("value", "edges", closed_ends=True))
+    w = sinks.write_and_read(fe.woe_table(binned_values.where(F.col("bin").isNotNull()), LABEL), out + "/woe")
+    built.update(imputed=imp, edges=edges, binned=binned_values, woe=w)
     return built
 
 
@@ -134,7 +135,8 @@ def impute_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 @one_job
 def bin_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every numeric feature in up to five quantile bins (right-closed, equal edges merged)."""
-    return binned(spark, data_dir).select(ID, "feature", "value", "bin", "lo", "hi")
+    lo, hi = bin_bounds("bin", "edges")
+    return binned(spark, data_dir).select(ID, "feature", "value", "bin", lo.alias("lo"), hi.alias("hi"))
 
 
 @one_job
@@ -193,15 +195,15 @@ def forest_importances(frame: DataFrame, feats: list[str]) -> DataFrame:
 
 
 def selected_features(spark: SparkSession, data_dir: str, frame: DataFrame | None = None) -> list[str]:
-    """The full selection: top IV, correlation filter, then forest importance above 0.04."""
+    """The full selection: top IV, correlation filter, then forest importance above 0.04; the most
+    important feature if none is above it."""
     st = _stages(spark, data_dir)
     if "selected" not in st:
         frame = frame if frame is not None else model_frame(spark, data_dir)
         feats = corr_kept_features(spark, data_dir)
         imp = forest_importances(frame, feats)
-        st["selected"] = [r.feature for r in imp.where(F.col("importance") > IMPORTANCE_THRESHOLD).collect()]
-        if not st["selected"]:
-            raise ValueError(f"no feature has a forest importance above {IMPORTANCE_THRESHOLD}")
+        ranked = imp.orderBy(F.desc("importance"), "feature").collect()
+        st["selected"] = [r.feature for r in ranked if r.importance > IMPORTANCE_THRESHOLD] or [ranked[0].feature]
     return list(st["selected"])
 
 
@@ -275,8 +277,6 @@ def stratified_folds(train: DataFrame, k: int = 5, seed: int = SPLIT_SEED) -> Da
     Positions come from a distributed prefix count over (class, draw), so a large
     class is never numbered in one task.
     """
-    from quarry.operators.sampling import row_index
-
     drawn = train.withColumn("__u", hash_uniform(seed + 1, ID))
     numbered = row_index(drawn, [LABEL, "__u", ID], "__pos")
     starts = numbered.groupBy(LABEL).agg(F.min("__pos").alias("__start"))
@@ -471,3 +471,57 @@ def applicant_date_parse(spark: SparkSession, data_dir: str, as_of: _dt.date = _
 def city_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     a = applicants(spark, data_dir)
     return value_counts(a, F.lower(strip_all("city")), "city", "applicants", share="share")
+
+
+def credit_limit_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per employer type, the plane of the credit limit over income, debt ratio and card age."""
+    regressors = {"income_monthly": "b_income", "debt_ratio": "b_debt", "card_age_years": "b_card_age"}
+    fitted = group_regression(applicants(spark, data_dir), ["employer_type"], "credit_limit_total", list(regressors))
+    return fitted.select("employer_type", "n", "intercept", *(F.col("slopes")[i].alias(b) for i, b in enumerate(regressors.values())))
+
+
+def applicant_quality_gate(spark: SparkSession, data_dir: str, min_share: float = 0.9) -> DataFrame:
+    """Applicants with values for at least ``min_share`` of the features pass; features nobody has don't count.
+
+    Passing applicants are written with their features, the others with the names of those they lack.
+    """
+    everyone = applicants(spark, data_dir)
+    features = dropna_columns(everyone.drop(ID, LABEL, ROW_NO)).columns
+    missing = missing_columns(everyone, features) if features else F.array().cast("array<string>")
+    judged = everyone.select(ID, LABEL, ROW_NO, *features, missing.alias("missing")).withColumn("n_missing", F.size("missing")).withColumn(
+        "passed", len(features) - F.col("n_missing") >= F.lit(min_share * len(features) - 1e-9))
+    out = run_dir(spark, "applicant_quality_gate")
+    kept = sinks.write_and_read(judged.where("passed"), out + "/applicants")
+    quarantined = sinks.write_and_read(judged.where("not passed").select(ID, "n_missing", "missing", "passed"), out + "/quarantine")
+    return kept.select(ID, "n_missing", "missing", "passed").union(quarantined)
+
+
+def bootstrap_sample(spark: SparkSession, data_dir: str, n: int | None = None, seed: int = 0) -> DataFrame:
+    """``n`` applicants drawn with replacement, by default as many as there are."""
+    return sample_replace(applicants(spark, data_dir).select(ID, LABEL), [ID, LABEL], n, seed).select("draw", ID, LABEL)
+
+
+@one_job
+def credit_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each applicant's points, summed over the features that the correlation filter keeps.
+
+    The scorecard is written as a table: a line per feature and bin with its edges and points, the
+    weight of evidence or 0 where that is infinite. It is as small as the schema, so every
+    applicant is scored in one pass over the imputed table.
+    """
+    features = corr_kept_features(spark, data_dir)
+    lo, hi = bin_bounds("bin", "edges")
+    points = F.when(F.abs("woe") < float("inf"), F.col("woe")).otherwise(0.0)
+    card = woe(spark, data_dir).where(F.col("feature").isin(features)).join(_stages(spark, data_dir)["edges"], "feature")
+    card = sinks.write_and_read(card.select("feature", "bin", lo.alias("lower"), hi.alias("upper"), points.alias("points"), "edges"),
+                                run_dir(spark, "credit_scorecard") + "/scorecard")
+    lines: dict[str, dict[int, float]] = {}
+    edges = {}
+    for line in card.collect():
+        lines.setdefault(line.feature, {})[line.bin] = line.points
+        edges[line.feature] = line.edges
+    score = F.lit(0.0)
+    for feature, at_bin in lines.items():
+        place = bin_index(F.col(feature).cast("double"), F.array(*map(F.lit, edges[feature])), closed_ends=True)
+        score += F.coalesce(F.get(F.array(*(F.lit(at_bin.get(b, 0.0)) for b in range(max(at_bin) + 1))), place), F.lit(0.0))
+    return imputed(spark, data_dir).select(ID, F.round(score, 4).alias("score"))

@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from quarry.functions.columns import safe_div, yyyymmdd_to_date
 from quarry.operators.binning import qcut
 from quarry.operators.aggregate import numeric_summary
-from quarry.session import run_dir
-from quarry.sources import sinks
+from quarry.operators.joins import join_many, join_nearest
+from quarry.session import run_dir, stored
+from quarry.sources import ordered, sinks
 from quarry.sources.tables import read_table
 from quarry.sources.text import parse_purchase_lines
 
@@ -433,3 +434,82 @@ def purchase_incremental_merge(spark: SparkSession, data_dir: str, loads_per_com
 
     root = run_dir(spark, "purchase_incremental_merge")
     return merge_loads(spark, read_log(spark, data_dir), root, loads_per_commit)
+
+
+def purchase_source_patch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer-days of the log, with gaps and missing days filled from the text drop; written as a table."""
+    text = parse_purchase_lines(read_table(spark, data_dir, "purchase_text")).where("not bad")
+
+    def totals(records: DataFrame, side: str) -> DataFrame:
+        return valid_records(records).groupBy("cust_id", "order_date").agg(
+            F.struct(F.sum("qty").alias("qty"), F.sum("amt").alias("amt")).alias(side))
+
+    both = totals(read_log(spark, data_dir), "log").join(totals(text, "text"), ["cust_id", "order_date"], "full")
+    source = F.when(F.col("text").isNull(), "log").when(F.col("log").isNull(), "text").otherwise("both")
+    patched = F.col("log").isNotNull() & F.col("log.amt").isNull() & F.col("text.amt").isNotNull()
+    days = both.select("cust_id", yyyymmdd_to_date("order_date").alias("day"), F.coalesce("log.qty", "text.qty").alias("qty"),
+                       F.coalesce("log.amt", "text.amt").alias("amt"), source.alias("source"), patched.alias("patched"))
+    return sinks.write_and_read(days, run_dir(spark, "purchase_source_patch") + "/customer_day")
+
+
+def purchase_slice_read(spark: SparkSession, data_dir: str, start: int = 1000, stop: int | None = 2000, step: int = 1) -> DataFrame:
+    """The log stored in load order, and the records at the given positions read back."""
+    log = read_log(spark, data_dir)
+    rows_per_folder = max(10_000, log.count() // 10_000)
+    order = ["loaded_at", "cust_id", "order_date", "qty", F.col("amt").asc_nulls_last()]
+    path = ordered.write_in_order(log, order, run_dir(spark, "purchase_slice_read") + "/log", rows_per_folder)
+    return ordered.read_slice(spark, path, rows_per_folder, start, stop, step).select("position", *log.columns)
+
+
+def purchase_nearest_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer-day with the market index of the nearest index day, before or after it."""
+    days = customer_days(read_log(spark, data_dir)).select("cust_id", "day", "amt")
+    levels = read_table(spark, data_dir, "index_levels").groupBy(F.to_date("trade_date").alias("day")).agg(
+        F.max_by("level", "trade_date").alias("level"))
+    near = join_nearest(days, levels, "day", ["level"])
+    return near.select("cust_id", "day", "amt", F.col("nearest").alias("index_date"), "level",
+                       F.datediff("nearest", "day").alias("gap_days"))
+
+
+#: Months that one word of a customer's activity holds.
+MONTHS_PER_WORD = 60
+
+
+def month_pair_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers active in both of any two months, and their share of the first month's customers.
+
+    A customer's active months are a row of bits. Customers with the same bits are counted
+    together, so pairs of months are formed once for each pattern of activity.
+    """
+    day = yyyymmdd_to_date("order_date")
+    active = read_log(spark, data_dir).where(day.isNotNull()).select("cust_id", (F.year(day) * 12 + F.month(day) - 1).alias("month"))
+    first, last = active.agg(F.min("month"), F.max("month")).first()
+    first, last = first or 0, last or 0
+    at = F.col("month") - first
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), at % MONTHS_PER_WORD)
+    words = F.array(*(F.bit_or(F.when(F.floor(at / MONTHS_PER_WORD) == w, bit).otherwise(0))
+                      for w in range((last - first) // MONTHS_PER_WORD + 1)))
+    patterns = active.groupBy("cust_id").agg(words.alias("words")).groupBy("words").agg(F.count("*").alias("n"))
+    months = F.filter(F.sequence(F.lit(0), F.lit(last - first)),
+                      lambda m: F.getbit(F.get("words", F.floor(m / MONTHS_PER_WORD).cast("int")), m % MONTHS_PER_WORD) == 1)
+    later = F.filter("months", lambda m: m >= F.col("a"))
+    pairs = patterns.select("n", months.alias("months")).select("*", F.explode("months").alias("a")).select(
+        "n", "a", F.explode(later).alias("b")).groupBy("a", "b").agg(F.sum("n").alias("customers"))
+    pairs = stored(pairs)
+    sizes = pairs.where("a = b").select("a", F.col("customers").alias("size"))
+    calendar = sizes.agg(F.sort_array(F.collect_list("a")).alias("months"))  # never more than a calendar has
+    every = calendar.select("months", F.explode("months").alias("a")).select("a", F.explode(later).alias("b")).join(sizes, "a")
+    label = lambda m: F.format_string("%04d%02d", F.floor((m + first) / 12), (m + first) % 12 + 1)
+    customers = F.coalesce("customers", F.lit(0))
+    return every.join(pairs, ["a", "b"], "left").select(
+        label(F.col("a")).alias("month_a"), label(F.col("b")).alias("month_b"), customers.alias("customers"), (customers / F.col("size")).alias("share"))
+
+
+def sales_market_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sales, market index and traded volume side by side, for every day that one of them has; written as a table."""
+    sales = customer_days(read_log(spark, data_dir)).groupBy("day").agg(F.count("*").alias("customers"), F.sum("amt").alias("sales"))
+    index = read_table(spark, data_dir, "index_levels").groupBy(F.to_date("trade_date").alias("day")).agg(
+        F.max_by("level", "trade_date").alias("level"))
+    quotes = read_table(spark, data_dir, "quotes").groupBy("ticker", F.to_date("trade_date").alias("day")).agg(F.max("volume").alias("volume"))
+    market = quotes.groupBy("day").agg(F.count("*").alias("tickers"), F.sum("volume").alias("volume"))
+    return sinks.write_and_read(join_many([sales, index, market], ["day"]), run_dir(spark, "sales_market_panel") + "/panel")

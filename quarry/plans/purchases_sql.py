@@ -128,3 +128,49 @@ SELECT cust_id, day, qty, (qty - m) / sd AS z FROM d, s WHERE abs(qty - m) > 3 *
 PURCHASE_LOAD_HOURS_LOCAL_SQL = """
 WITH l AS (SELECT timezone('America/New_York', timezone('UTC', loaded_at)) AS t FROM purchase_log)
 SELECT CAST(t AS DATE) AS local_day, CAST(hour(t) AS INTEGER) AS local_hour, COUNT(*) AS rows FROM l GROUP BY 1, 2"""
+
+TEXT_RECORDS_CTE = """
+f AS (SELECT string_split_regex(regexp_replace(line, '^\\s+|\\s+$', '', 'g'), '[ \\t]+') AS f FROM purchase_text),
+t AS (
+  SELECT DISTINCT CAST(f[1] AS BIGINT) AS cust_id, CAST(f[2] AS INTEGER) AS order_date, CAST(f[3] AS BIGINT) AS qty,
+    CASE WHEN f[4] NOT IN ('NA', '-', 'n/a', 'NULL') THEN CAST(f[4] AS DOUBLE) END AS amt
+  FROM f WHERE len(f) = 4 AND regexp_full_match(f[1], '[0-9]+') AND regexp_full_match(f[2], '[0-9]{8}')
+    AND try_strptime(f[2], '%Y%m%d') IS NOT NULL AND regexp_full_match(f[3], '-?[0-9]+')
+    AND (f[4] IN ('NA', '-', 'n/a', 'NULL') OR regexp_full_match(f[4], '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)'))
+)
+"""
+
+PURCHASE_SOURCE_PATCH_SQL = f"""WITH {CUSTOMER_DAYS_CTE}, {TEXT_RECORDS_CTE},
+a AS (SELECT cust_id, order_date, SUM(qty) AS qty, SUM(amt) AS amt, true AS here FROM p GROUP BY ALL),
+b AS (SELECT cust_id, order_date, SUM(qty) AS qty, SUM(amt) AS amt, true AS here FROM t GROUP BY ALL)
+SELECT cust_id, CAST(strptime(CAST(order_date AS VARCHAR), '%Y%m%d') AS DATE) AS day,
+  CASE WHEN a.here THEN a.qty ELSE b.qty END AS qty, COALESCE(a.amt, b.amt) AS amt,
+  CASE WHEN b.here IS NULL THEN 'log' WHEN a.here IS NULL THEN 'text' ELSE 'both' END AS source,
+  COALESCE(a.here AND a.amt IS NULL AND b.amt IS NOT NULL, false) AS patched
+FROM a FULL JOIN b USING (cust_id, order_date)"""
+
+PURCHASE_SLICE_READ_SQL = """
+WITH placed AS (
+  SELECT row_number() OVER (ORDER BY loaded_at, cust_id, order_date, qty, amt NULLS LAST) - 1 AS position, * FROM purchase_log)
+SELECT * FROM placed WHERE position >= 1000 AND position < 2000"""
+
+PURCHASE_NEAREST_INDEX_SQL = f"""WITH {CUSTOMER_DAYS_CTE},
+i AS (SELECT CAST(trade_date AS DATE) AS index_date, arg_max(level, trade_date) AS level FROM index_levels GROUP BY ALL),
+near AS (
+  SELECT day, arg_min(i, 2 * abs(index_date - day) + CAST(index_date > day AS INTEGER)) AS i
+  FROM (SELECT DISTINCT day FROM d), i GROUP BY day)
+SELECT cust_id, day, amt, i.index_date AS index_date, i.level AS level, i.index_date - day AS gap_days FROM d LEFT JOIN near USING (day)"""
+
+MONTH_PAIR_RETENTION_SQL = f"""WITH {CUSTOMER_DAYS_CTE},
+m AS (SELECT DISTINCT cust_id, yearmonth FROM d),
+sizes AS (SELECT yearmonth, count(*) AS n FROM m GROUP BY ALL),
+pairs AS (SELECT a.yearmonth AS a, b.yearmonth AS b, count(*) AS n FROM m a JOIN m b USING (cust_id) GROUP BY ALL)
+SELECT x.yearmonth AS month_a, y.yearmonth AS month_b, COALESCE(pairs.n, 0) AS customers, COALESCE(pairs.n, 0) / x.n AS share
+FROM sizes x JOIN sizes y ON x.yearmonth <= y.yearmonth LEFT JOIN pairs ON a = x.yearmonth AND b = y.yearmonth"""
+
+SALES_MARKET_PANEL_SQL = f"""WITH {CUSTOMER_DAYS_CTE},
+s AS (SELECT day, count(DISTINCT cust_id) AS customers, sum(amt) AS sales FROM d GROUP BY day),
+i AS (SELECT CAST(trade_date AS DATE) AS day, arg_max(level, trade_date) AS level FROM index_levels GROUP BY ALL),
+q AS (SELECT ticker, CAST(trade_date AS DATE) AS day, max(volume) AS volume FROM quotes GROUP BY ALL),
+m AS (SELECT day, count(*) AS tickers, sum(volume) AS volume FROM q GROUP BY day)
+SELECT day, customers, sales, level, tickers, volume FROM s FULL JOIN i USING (day) FULL JOIN m USING (day)"""

@@ -9,15 +9,19 @@ rows into one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quarry.functions.columns import hash_uniform, strip_all
 from quarry.operators import chartstats
 from quarry.operators.aggregate import numeric_summary, text_summary
 from quarry.operators.binning import bin_bounds, bin_index, equal_width_edges, qcut
 from quarry.operators.windows import top_n_per_group
-from quarry.sources.tables import read_table
+from quarry.sources.records import read_dialect
+from quarry.sources.tables import SCHEMAS, read_table
 
 # Canonical weekday labels of the bills table.
 DAY_LABELS = ["Thur", "Fri", "Sat", "Sun"]
@@ -212,3 +216,17 @@ def boosted_regressor(spark: SparkSession, data_dir: str, seed: int = 42, holdou
     model = Pipeline(stages=stages).fit(b.where(F.col("set") == "fit"))
     scored = model.transform(b.where(F.col("set") != "fit"))
     return scored.select("bill_id", "set", F.col("prediction").alias("pred"))
+
+
+#: The dialects in which bills are delivered, by folder, as ``read_dialect`` takes them.
+BILL_DIALECTS = {
+    "notes": {"sep": ";", "skip_lines": (1, 2, 3, 4)},  # the second line is the header
+    "plain": {"sep": "::"},
+    "tokens": {"sep": "|", "skip_lines": (1,), "null_tokens": {"tip": "-", "smoker": "NA"}},
+}
+
+
+def read_bill_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """All bills delivered below ``folder``, which holds one folder per dialect."""
+    schema = StructType.fromDDL(SCHEMAS["tips"])
+    return reduce(DataFrame.union, (read_dialect(spark, f"{folder}/{name}", schema, **how) for name, how in BILL_DIALECTS.items()))

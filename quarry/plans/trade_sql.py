@@ -55,3 +55,11 @@ a AS (SELECT custid, lower(trim(education)) AS e FROM applicants),
 present AS (SELECT level, row_number() OVER (ORDER BY place) - 1 AS code FROM levels WHERE level IN (SELECT e FROM a))
 SELECT custid, level, coalesce(code, -1) AS code FROM a LEFT JOIN present ON e = level
 """
+
+ORDER_RECONCILIATION_SQL = """
+WITH l AS (SELECT l_orderkey AS k, count(*) AS n, sum(l_extendedprice * (1 - l_discount) * (1 + l_tax)) AS price FROM lineitem GROUP BY ALL)
+SELECT coalesce(o_orderkey, k) AS orderkey, o_totalprice AS total_price, coalesce(n, 0) AS n_lines, price AS lines_price,
+    CASE WHEN k IS NULL THEN 'no lines' WHEN o_orderkey IS NULL THEN 'no order' WHEN o_totalprice IS NULL OR price IS NULL THEN 'unknown'
+    WHEN abs(o_totalprice - price) < 0.01 THEN 'equal' ELSE 'different' END AS result
+FROM orders FULL JOIN l ON o_orderkey = k
+"""

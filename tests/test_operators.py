@@ -138,7 +138,7 @@ def test_quantiles_match_numpy(spark):
     rng = np.random.default_rng(3)
     vals = np.concatenate([rng.normal(size=500), np.zeros(100), [np.nan] * 0])
     df = spark.createDataFrame([(i % 3, float(x)) for i, x in enumerate(vals)] + [(0, None)], "g long, x double")
-    got = {r.g: (r.q0, r.q1, r.q2) for r in exact_quantiles(df, "x", [0.1, 0.5, 0.9], ["g"], buckets=8).collect()}
+    got = {r.g: (r.q0, r.q1, r.q2) for r in exact_quantiles(df, "x", [0.1, 0.5, 0.9], ["g"]).collect()}
     for g in range(3):
         sub = vals[np.arange(len(vals)) % 3 == g]
         assert np.allclose(got[g], np.quantile(sub, [0.1, 0.5, 0.9]))
@@ -154,8 +154,18 @@ def test_codes_sampling_and_row_index(spark):
     assert sorted(r["count"] for r in strat.groupBy("g").count().collect()) == [4, 4, 4]
     idx = sampling.row_index(big.withColumn("neg", -F.col("k")), ["neg"], partitions=4)
     assert sorted((r.k, r.pos) for r in idx.collect()) == [(k, 999 - k) for k in range(1000)]
-    draws = sampling.sample_replace(big, 50, ["k"], seed=2)
-    assert draws.count() == 50
+
+
+def test_draws_with_replacement_are_even_and_repeatable(spark):
+    rows = spark.range(40).withColumnRenamed("id", "k")
+    draws = sampling.sample_replace(rows, ["k"], 20_000, seed=2).orderBy("draw").collect()
+    assert [r.draw for r in draws] == list(range(20_000))
+    counts = np.bincount([r.k for r in draws], minlength=40)
+    assert ((counts - 500) ** 2 / 500).sum() < 80  # chi-squared with 39 degrees of freedom: 1 in 10,000
+    again = sampling.sample_replace(rows.orderBy(F.desc("k")).repartition(7), ["k"], 20_000, seed=2)
+    assert again.orderBy("draw").collect() == draws
+    assert sampling.sample_replace(rows, ["k"], seed=3).count() == 40
+    assert sampling.sample_replace(rows.limit(0), ["k"], 5).count() == 0
 
 
 def test_matrix_operators(spark):

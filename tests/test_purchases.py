@@ -6,6 +6,7 @@ import pytest
 
 from quarry.plans import purchases
 from quarry.plans import purchases_sql as S
+from quarry.sources import ordered
 from tests.conftest import assert_same_rows, duck
 
 CASES = [
@@ -28,6 +29,11 @@ CASES = [
     (purchases.customer_value_bins, S.CUSTOMER_VALUE_BINS_SQL),
     (purchases.purchase_outlier_days, S.PURCHASE_OUTLIER_DAYS_SQL),
     (purchases.purchase_load_hours_local, S.PURCHASE_LOAD_HOURS_LOCAL_SQL),
+    (purchases.purchase_source_patch, S.PURCHASE_SOURCE_PATCH_SQL),
+    (purchases.purchase_slice_read, S.PURCHASE_SLICE_READ_SQL),
+    (purchases.purchase_nearest_index, S.PURCHASE_NEAREST_INDEX_SQL),
+    (purchases.month_pair_retention, S.MONTH_PAIR_RETENTION_SQL),
+    (purchases.sales_market_panel, S.SALES_MARKET_PANEL_SQL),
 ]
 
 
@@ -35,7 +41,7 @@ CASES = [
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_job_matches_sql(spark, request, job, sql, which):
     data_dir = request.getfixturevalue(which)
-    assert_same_rows(job(spark, data_dir), duck(data_dir, ["purchase_log"]), sql)
+    assert_same_rows(job(spark, data_dir), duck(data_dir, ["purchase_log", "purchase_text", "index_levels", "quotes"]), sql)
 
 
 def test_largest_orders_are_top_quantities(spark, sf001):
@@ -85,3 +91,16 @@ def test_text_ingest_flags(spark):
     assert got[3].bad and got[4].bad and got[6].bad and got[7].bad
     assert not got[5].bad and got[5].cust_id == 7 and got[5].qty == -2 and got[5].amt is None
     assert not got[8].bad and got[8].amt == 1.2345
+
+
+def test_slices_open_only_their_folders(spark, sf001, tmp_path):
+    log = purchases.read_log(spark, sf001).limit(950)
+    order = ["loaded_at", "cust_id", "order_date", "qty", "amt"]
+    path = ordered.write_in_order(log, order, str(tmp_path / "log"), 100)
+    rows = lambda *where: [r.position for r in ordered.read_slice(spark, path, 100, *where).orderBy("position").collect()]
+    assert rows(0, 430) + rows(430) == list(range(950))
+    assert rows(95, 310, 50) == [95, 145, 195, 245, 295] and rows(-3) == [947, 948, 949] and rows(-5000, -948) == [0, 1]
+    assert rows(2000, 3000) == rows(5, 5) == rows(0, 0) == []
+    files = ordered.read_slice(spark, path, 100, 95, 310).inputFiles()
+    plan = ordered.read_slice(spark, path, 100, 95, 310)._jdf.queryExecution().executedPlan().toString()
+    assert files and "PartitionFilters: [isnotnull(folder" in plan

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 from quarry.plans import web
-from quarry.sources import payloads
+from quarry.sources import links, payloads
 
 
 def test_issue_parsing_and_latest(spark, sf001):
@@ -58,3 +59,32 @@ def test_indicators_and_closures(spark, sf001):
     by_year = web.bank_closures_by_year(spark, sf001).toPandas()
     banks = web.bank_rows(spark, sf001).where("cert is not null and closing_day is not null")
     assert by_year.banks.sum() == banks.select("cert").distinct().count()
+
+
+def test_months_become_columns_and_the_last_report_counts(spark, tmp_path):
+    # made-up feeds for the test
+    report = lambda name, year, month, actual: (
+        f"<INDICATOR><AGENCY_NAME> A &amp; B </AGENCY_NAME><INDICATOR_NAME>{name}</INDICATOR_NAME><PERIOD_YEAR>{year}</PERIOD_YEAR>"
+        f"<PERIOD_MONTH>{month}</PERIOD_MONTH><MONTHLY_ACTUAL>{actual}</MONTHLY_ACTUAL></INDICATOR>")
+    feed = lambda *reports: f"<PERFORMANCE>{''.join(reports)}</PERFORMANCE>"
+    day = lambda d: dt.datetime(2020, 1, d)
+    rows = [(1, "x", day(2), feed(report("speed", 2019, 1, 5), report("speed", 2019, 1, 6), report("speed", 2019, 12, 7))),
+            (2, "x", day(1), feed(report("speed", 2019, 1, 8), report("speed", 2019, 2, 9), report("speed", 2019, 13, 1))),
+            (3, "x", day(3), feed(report("speed", 2019, 2, ""), report("", 2019, 2, 1), report("Speed", "soon", 2, 1))),
+            (4, "x", day(4), feed(report("speed", 2019, 1, 99)).replace("</PERFORMANCE>", "<open>"))]
+    spark.createDataFrame(rows, "feed_id long, agency string, fetched_at timestamp_ntz, xml string").write.parquet(
+        str(tmp_path / "indicator_feeds.parquet"))
+    (row,) = web.indicator_year_table(spark, str(tmp_path)).collect()
+    assert tuple(row) == ("A & B", "speed", 2019, 6.0, *[None] * 10, 7.0)
+
+
+def test_links_of_broken_pages(spark):
+    # made-up page for the test
+    page = ("<p><A HREF=' /a?x=1&amp;y=2 '>One <b>and\n more</b>&nbsp;</A><a name=top>no link</a><!-- <a href=/hidden>x</a> -->"
+            "<script>document.write('<a href=/code>x</a>')</script><style>a:after{content:'<a href=/s>'}</style>"
+            "<a href=/open>left open<div><a class=\"c\" href=\"/next\">next</div></a> after <a href>empty</a><a href=/one><img src=x></a>"
+            "<a href=/one><img src=x></a><a href=/last>to the end &lt;")
+    pages = spark.createDataFrame([(1, page), (2, None), (3, "no <b>links")], "page_id long, html string")
+    found = [(r.page_id, r.pos, r.href, r.text) for r in links.page_links(pages, "page_id", "html").orderBy("pos").collect()]
+    assert found == [(1, i, *link) for i, link in enumerate([
+        ("/a?x=1&y=2", "One and more"), ("/open", "left open"), ("/next", "next"), ("", "empty"), ("/one", ""), ("/one", ""), ("/last", "to the end <")])]
