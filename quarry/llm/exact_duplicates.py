@@ -19,6 +19,8 @@ from quarry.session import stored
 #: Slots per stored piece of the filter; a slot's place in its piece fits 16 bits.
 PIECE = 1 << 16
 HASHES = 2
+#: Parts that the copies of one text are dealt into, so that no task holds a large group.
+PARTS = 61
 
 
 def _slots(digests: pa.Array, slots: int) -> np.ndarray:
@@ -83,12 +85,12 @@ def exact_duplicates(docs: DataFrame, max_filter_bytes: int = 1 << 26) -> DataFr
                                              ["digest", "doc_id", "row", "repeated"])
 
     tested = stored(hashed.mapInArrow(test, f"digest binary, doc_id {kind}, row long, repeated boolean"))
-    repeated = tested.where("repeated")
-    best = repeated.groupBy("digest").agg(
-        F.max(F.struct("doc_id", "row")).alias("best"), F.count("*").alias("group_size")
-    )
+    repeated = tested.where("repeated").withColumn("part", F.col("row") % PARTS)
+    parts = repeated.groupBy("digest", "part").agg(F.max(F.struct("doc_id", "row")).alias("best"), F.count("*").alias("n"))
+    best = parts.groupBy("digest").agg(
+        F.max("best").alias("best"), F.sum("n").alias("group_size"), F.explode(F.collect_list("part")).alias("part"))
     digest = F.lower(F.hex("digest")).alias("text_sha256")
-    return repeated.join(best, "digest").select(
+    return repeated.join(best, ["digest", "part"]).select(
         "doc_id", F.col("best.doc_id").alias("keep_id"), "group_size", (F.col("row") == F.col("best.row")).alias("kept"), digest,
     ).unionByName(tested.where("not repeated").select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), digest,

@@ -28,7 +28,7 @@ class WordIds(dict):
         stem = word.rstrip(punctuation)
         if "<|" in word:  # may spell a special token
             ids = self._encode(word)
-        elif stem != word and stem and stem[-1].isalnum():
+        elif stem != word and stem and stem[-1].lower().isalnum():  # a capital dotted I ends in a mark once lower-cased
             ids = self[stem] + self[word[len(stem):]]
         elif word.isascii() and word != word.lower():
             ids = self[word.lower()]
