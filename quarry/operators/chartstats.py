@@ -1,21 +1,21 @@
 """The numbers behind common charts: histograms, kernel densities, box plots,
 regression lines and bootstrap intervals.
 
-Each statistic is a distributed aggregate. Grids (histogram edges, density
-points, bootstrap replicates) are generated per row with ``explode`` and
-reduced with partial aggregation, so the data is never collected and no cross
-join is formed.
+Each statistic is a distributed aggregate. Density points and bootstrap replicates are
+added up as one array per task, so the data is neither collected nor multiplied.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.columns import hash_uniform
 from quarry.operators.aggregate import corr_from_moments, ols_from_moments, pair_moments
 from quarry.operators.quantiles import exact_quantiles
 
@@ -48,24 +48,37 @@ def histogram(df: DataFrame, value: str, bins: int) -> DataFrame:
     return out.withColumn("density", F.col("count") / (total * (F.col("hi") - F.col("lo"))))
 
 
+def _summed(arrays: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Arrays that tasks have added up, summed per group and position ``i``."""
+    each = arrays.select(*by, F.posexplode(F.arrays_zip(*columns)).alias("i", "__at"))
+    return each.groupBy(*by, "i").agg(*(F.sum(f"__at.{c}").alias(c) for c in columns))
+
+
 def kernel_density(df: DataFrame, value: str, points: int = 200) -> DataFrame:
     """Gaussian KDE on ``points`` evenly spaced grid points from min to max, with Scott's
-    bandwidth ``h = s * n ** (-1/5)``. Every value contributes to every point through an
-    exploded grid index, summed with map-side partial aggregation."""
+    bandwidth ``h = s * n ** (-1/5)``.
+
+    Each task adds up its values' densities at all points in one array. No values give no rows;
+    without a spread the density is NULL.
+    """
     vals = df.select(F.col(value).cast("double").alias("x")).where(F.col("x").isNotNull())
-    stats = vals.agg(F.min("x").alias("mn"), F.max("x").alias("mx"), F.stddev_samp("x").alias("s"),
-                     F.count(F.lit(1)).alias("n"))
-    mn = stats.select("mn").scalar()
-    mx = stats.select("mx").scalar()
-    s = stats.select("s").scalar()
-    n = stats.select("n").scalar()
-    h = s * F.pow(n.cast("double"), F.lit(-0.2))
-    step = (mx - mn) / (points - 1)
-    point = mn + F.col("i") * step
-    spread = vals.select("x", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i"))
-    phi = F.exp(-0.5 * F.pow((point - F.col("x")) / h, 2)) / math.sqrt(2 * math.pi)
-    sums = spread.groupBy("i").agg(F.sum(phi).alias("k"))
-    return sums.select(F.col("i").cast("int").alias("i"), point.alias("point"), (F.col("k") / (n * h)).alias("density"))
+    low, high, s, n = vals.agg(F.min("x"), F.max("x"), F.stddev_samp("x"), F.count("x")).first()
+    if not n:
+        return vals.select(F.lit(0).alias("i"), F.col("x").alias("point"), F.col("x").alias("density"))
+    h = (s or 0.0) * n ** -0.2
+    grid = low + np.arange(points) * ((high - low) / (points - 1))
+
+    def densities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(points)
+        for batch in batches:
+            x = batch.column(0).to_numpy()
+            for start in range(0, len(x), 1000):
+                total += np.exp(-0.5 * ((grid[:, None] - x[start:start + 1000]) / h) ** 2).sum(axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array([total], pa.list_(pa.float64()))], ["k"])
+
+    sums = vals.mapInArrow(densities, "k array<double>") if h else vals.limit(1).select(F.array_repeat(F.lit(None).cast("double"), points).alias("k"))
+    point = F.lit(low) + F.col("i") * ((high - low) / (points - 1))
+    return _summed(sums, [], ["k"]).select("i", point.alias("point"), (F.col("k") / (n * (h or 1.0) * math.sqrt(2 * math.pi))).alias("density"))
 
 
 def box_stats(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
@@ -95,38 +108,45 @@ def regression_line(df: DataFrame, x: str, y: str) -> DataFrame:
 
 
 # Poisson(1) cumulative probabilities for k = 0..12, used to draw bootstrap weights.
-_POISSON1_CDF = []
-_acc = 0.0
-for _k in range(13):
-    _acc += math.exp(-1.0) / math.factorial(_k)
-    _POISSON1_CDF.append(_acc)
+_POISSON1_CDF = np.cumsum([math.exp(-1.0) / math.factorial(k) for k in range(13)])
+_STEP, _MIX_A, _MIX_B = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
+
 
+def poisson_weights(row_hashes: np.ndarray, replicates: int) -> np.ndarray:
+    """A repeatable Poisson(1) weight for every row hash (rows) and replicate (columns).
 
-def poisson1(u: Column) -> Column:
-    """Inverse-CDF draw from Poisson(1) given a uniform ``u``."""
-    expr = F.lit(len(_POISSON1_CDF))
-    for k in reversed(range(len(_POISSON1_CDF))):
-        expr = F.when(u < _POISSON1_CDF[k], F.lit(k)).otherwise(expr)
-    return expr
+    Draws are the SplitMix64 sequence that starts at the row's hash.
+    """
+    z = row_hashes.view(np.uint64)[:, None] + np.arange(1, replicates + 1, dtype=np.uint64) * _STEP
+    z = (z ^ (z >> np.uint64(30))) * _MIX_A
+    z = (z ^ (z >> np.uint64(27))) * _MIX_B
+    uniform = ((z ^ (z >> np.uint64(31))) >> np.uint64(11)) / 2.0 ** 53
+    return np.searchsorted(_POISSON1_CDF, uniform, side="right")
 
 
 def bootstrap_mean_ci(df: DataFrame, value: str, by: Sequence[str], row_key: Sequence[str],
                       replicates: int = 1000, seed: int = 7, level: float = 0.95) -> DataFrame:
     """Mean and percentile bootstrap interval per group (Poisson bootstrap).
 
-    Each row takes a repeatable Poisson(1) weight in every replicate, derived from
-    a hash of the seed, its key and the replicate number; replicate means are
-    weighted sums, reduced by partial aggregation per (group, replicate).
+    Each row takes a repeatable Poisson(1) weight in every replicate, drawn from a hash of the
+    seed and its key. Tasks add up weights and weighted values per group over 1,000 rows at a
+    time, in one array for all replicates.
     """
-    vals = df.select(*by, *row_key, F.col(value).cast("double").alias("x")).where(F.col("x").isNotNull())
-    exact = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.avg("x").alias("mean"))
-    rep = vals.select(*by, *row_key, "x", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("r"))
-    w = poisson1(hash_uniform(seed, *row_key, "r"))
-    means = rep.withColumn("w", w).groupBy(*by, "r").agg(
-        F.try_divide(F.sum(F.col("w") * F.col("x")), F.sum("w").cast("double")).alias("m")
-    )
+    by = list(by)
+    vals = df.select(*by, F.xxhash64(F.lit(seed), *row_key).alias("__hash"), F.col(value).cast("double").alias("__x")).where("__x is not null")
+    exact = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.avg("__x").alias("mean"))
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), 1000):
+                part = batch.iloc[start:start + 1000]
+                weights = poisson_weights(part["__hash"].to_numpy(), replicates)
+                rows = [(*key, weights[at].sum(axis=0), part["__x"].to_numpy()[at] @ weights[at])
+                        for key, at in part.groupby(by, dropna=False).indices.items()]
+                yield pd.DataFrame(rows, columns=[*by, "w", "wx"])
+
+    schema = ", ".join([*(f"`{c}` {df.schema[c].dataType.simpleString()}" for c in by), "w array<double>", "wx array<double>"])
+    means = _summed(vals.mapInPandas(add_up, schema), by, ["w", "wx"]).withColumn("m", F.try_divide("wx", "w"))
     alpha = (1.0 - level) / 2.0
-    ci = means.groupBy(*by).agg(
-        F.percentile("m", F.array(F.lit(alpha), F.lit(1.0 - alpha))).alias("p")
-    )
-    return exact.join(ci, list(by)).select(*by, "n", "mean", F.col("p")[0].alias("lo"), F.col("p")[1].alias("hi"))
+    ci = means.groupBy(*by).agg(F.percentile("m", F.array(F.lit(alpha), F.lit(1.0 - alpha))).alias("p"))
+    return exact.join(ci, by).select(*by, "n", "mean", F.col("p")[0].alias("lo"), F.col("p")[1].alias("hi"))
