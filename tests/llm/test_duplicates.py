@@ -126,6 +126,22 @@ def test_lines_with_changed_words_are_found_at_every_length(spark):
     assert sum(r.lines_removed for r in rows) >= 0.97 * len(texts) / 2
 
 
+def test_lines_with_typos_are_found_and_long_ones_compared_quickly(spark):
+    rnd = random.Random(2)
+    word = lambda: "".join(rnd.choices("abcdefghijklmnop", k=rnd.randrange(3, 9)))
+    texts = []
+    for size, typos in [(10, 3), (20, 6), (80, 10), (40_000, 400)]:
+        for _ in range(40 if size < 100 else 1):
+            line = [word() for _ in range(size)]
+            other = list(line)
+            for at in rnd.sample(range(size), typos):
+                other[at] = other[at][:1] + "z" + other[at][2:]
+            texts += [" ".join(line), " ".join(other)]
+    docs = table(spark, texts).withColumnRenamed("key", "_doc").withColumnRenamed("digest", "_gone")
+    removed = {r.doc_id for r in drop_repeated_lines(docs).collect() if r.lines_removed}
+    assert not any(i % 2 == 0 for i in removed) and len(texts) - 1 in removed and len(removed) >= 0.95 * len(texts) / 2
+
+
 def test_short_and_unspaced_equal_lines_stay_once(spark):
     clause = "机器学习模型需要大量的训练数据"
     texts = [f"Home\n{clause}\n---", f"home.\nAbout us\n{clause}\n---", "About them\nAbout us"]
