@@ -225,7 +225,7 @@ def pair_grid(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFram
     def binned(c: str) -> Column:
         lo, hi = stats[f"mn_{c}"], stats[f"mx_{c}"]
         width = (hi - lo) / bins if hi is not None and hi > lo else 1.0
-        return F.least(F.floor((F.col(c) - F.lit(lo)) / width), F.lit(bins - 1)).cast("int")
+        return F.when(F.col(c).isNotNull(), F.least(F.floor((F.col(c) - F.lit(lo)) / width), F.lit(bins - 1))).cast("int")
 
     pairs = [F.struct(F.lit(a).alias("x_col"), F.lit(b).alias("y_col"), binned(a).alias("x_bin"), binned(b).alias("y_bin"))
              for a in columns for b in columns if a != b]

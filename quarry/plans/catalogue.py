@@ -7,9 +7,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import safe_div, strip_all
+from quarry.functions import strings
+from quarry.operators import arrays
 from quarry.operators.aggregate import corr_matrix, to_long
 from quarry.operators.binning import bin_index
+from quarry.operators.matrices import block_sum
 from quarry.operators.row_blocks import mean_rows, neighbour_sums, row_products
+from quarry.operators.sampling import row_index
 from quarry.sources.tables import read_table
 
 NO_GENRES = "(no genres listed)"
@@ -137,3 +141,50 @@ def embedding_label_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = read_table(spark, data_dir, "embeddings").where("embedding is not null")
     products = row_products(vectors.select("vec_id", "embedding"), mean_rows(vectors, "label", "embedding"))
     return products.select(F.col("a").alias("vec_id"), F.col("b").cast("int").alias("label"), F.col("product").alias("similarity"))
+
+
+def embedding_heat_map(spark: SparkSession, data_dir: str, tile: int = 8) -> DataFrame:
+    """Sums over tiles of the matrix of all embedding vectors, for an overview picture of it."""
+    vectors = read_table(spark, data_dir, "embeddings").where("embedding is not null").select("vec_id", "embedding")
+    cells = row_index(vectors, ["vec_id"], "i").select("i", F.posexplode("embedding").alias("j", "v"))
+    return block_sum(cells.withColumn("v", F.col("v").cast("double")), tile).select(
+        F.col("bi").alias("tile_row"), F.col("bj").alias("tile_column"), F.coalesce("v", F.lit(0.0)).alias("total"))
+
+
+def embedding_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numbers that show odd embedding vectors: length, spread, first two positions as angle and radius, symmetry."""
+    vectors = read_table(spark, data_dir, "embeddings").where(
+        "embedding is not null and size(embedding) > 1 and forall(embedding, x -> x is not null)").select(
+        "vec_id", F.col("embedding").cast("array<double>").alias("v"))
+    centred = arrays.center("v")
+    radius, angle = arrays.to_polar(F.col("v")[0], F.col("v")[1])
+    length = F.sqrt(arrays.inner("v", "v"))
+    return vectors.where(arrays.non_constant("v")).select(
+        "vec_id", length.alias("length"), arrays.gaussian_kernel(length, 1.0, 0.1).alias("near_unit"),
+        F.sqrt(arrays.inner(centred, centred) / F.size("v")).alias("spread"), radius.alias("radius"), angle.alias("angle"),
+        arrays.inner("v", arrays.reverse("v")).alias("mirrored"), arrays.inner("v", arrays.rotate("v", 1)).alias("shifted"),
+        F.size(arrays.nonzero_positions("v")).alias("n_nonzero"),
+        arrays.point_line_distance(F.col("v")[0], F.col("v")[1], F.lit(0.0), F.lit(0.0), F.lit(1.0), F.lit(1.0)).alias("off_diagonal"))
+
+
+def macro_seasonal_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each series after taking off the means of its year and of its quarter."""
+    cells = macro_long_form(spark, data_dir).where("value is not null")
+    mean = lambda name, *by: cells.groupBy("item", *by).agg(F.avg("value").alias(name))
+    spread = cells.join(mean("of_year", "year"), ["item", "year"]).join(mean("of_quarter", "quarter"), ["item", "quarter"]).join(mean("of_all"), "item")
+    return spread.select("year", "quarter", "item", (F.col("value") - F.col("of_year") - F.col("of_quarter") + F.col("of_all")).alias("residual"))
+
+
+def macro_pair_grid(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Quarters per cell of a grid over every two macro series, the numbers behind a scatter matrix."""
+    return arrays.pair_grid(read_table(spark, data_dir, "macro_quarterly"), MACRO_SERIES, bins)
+
+
+def movie_title_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where a title's year stands, how often it contains 'the', and the title as a numbered line for a printed list."""
+    movies = read_table(spark, data_dir, "movies")
+    year, start, end = strings.regex_search("title", r"\([0-9]{4}\)")
+    plain = F.replace("title", F.lit("&"), F.lit("and"))
+    return movies.select("movie_id", year.alias("year"), start.alias("year_start"), end.alias("year_end"),
+                         strings.find("title", ", The").alias("article_at"), strings.count_literal(F.lower("title"), "the").alias("n_the"),
+                         F.format_string("%d. %s", "movie_id", plain).alias("line"))

@@ -54,3 +54,19 @@ SELECT CAST(m.year AS VARCHAR) || 'Q' || CAST(m.quarter AS VARCHAR) AS period,
        m.realgdp / NULLIF(p.realgdp, 0) - 1 AS gdp_yoy,
        m.cpi / NULLIF(q.cpi, 0) - 1 AS cpi_qoq
 FROM m LEFT JOIN m p ON p.o = m.o - 4 LEFT JOIN m q ON q.o = m.o - 1"""
+
+MACRO_SEASONAL_RESIDUALS_SQL = """
+WITH c AS (UNPIVOT (SELECT year, quarter, realgdp, infl, unemp, cpi, m1, tbilrate FROM macro_quarterly)
+    ON realgdp, infl, unemp, cpi, m1, tbilrate INTO NAME item VALUE v)
+SELECT year, quarter, item, v - avg(v) OVER (PARTITION BY item, year) - avg(v) OVER (PARTITION BY item, quarter)
+    + avg(v) OVER (PARTITION BY item) AS residual
+FROM c
+"""
+
+MOVIE_TITLE_SEARCH_SQL = """
+WITH y AS (SELECT *, nullif(regexp_extract(title, '\\([0-9]{4}\\)'), '') AS year FROM movies)
+SELECT movie_id, year, CASE WHEN year IS NULL THEN -1 ELSE instr(title, year) - 1 END AS year_start,
+    CASE WHEN year IS NULL THEN -1 ELSE instr(title, year) + 5 END AS year_end, instr(title, ', The') - 1 AS article_at,
+    len(string_split(lower(title), 'the')) - 1 AS n_the, movie_id || '. ' || replace(title, '&', 'and') AS line
+FROM y
+"""

@@ -21,6 +21,7 @@ from quarry.functions.columns import hash_uniform, strip_all
 from quarry.operators import features as fe
 from quarry.operators import models
 from quarry.operators.aggregate import to_long, value_counts
+from quarry.operators.arrays import empty_columns, value_counts_wide
 from quarry.operators.binning import bin_bounds, bin_index, category_codes, one_hot
 from quarry.operators.clean import dropna_columns, missing_columns
 from quarry.operators.quantiles import quantile_edges
@@ -525,3 +526,15 @@ def credit_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         place = bin_index(F.col(feature).cast("double"), F.array(*map(F.lit, edges[feature])), closed_ends=True)
         score += F.coalesce(F.get(F.array(*(F.lit(at_bin.get(b, 0.0)) for b in range(max(at_bin) + 1))), place), F.lit(0.0))
     return imputed(spark, data_dir).select(ID, F.round(score, 4).alias("score"))
+
+
+COUNT_FEATURES = ["n_cards", "n_loans", "n_loans_closed", "n_queries_1m", "n_queries_6m", "n_dependents", "n_addr_changes"]
+
+
+def applicant_count_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many applicants have 0, 1, 2 and more of everything that is counted; a feature without any count is 0 throughout."""
+    a = applicants(spark, data_dir)
+    empty = empty_columns(a, COUNT_FEATURES)
+    table = value_counts_wide(a, [c for c in COUNT_FEATURES if c not in empty])
+    return table.select(F.col("value").cast("long").alias("value"),
+                        *(F.lit(0).cast("long").alias(c) if c in empty else F.col(c) for c in COUNT_FEATURES))

@@ -49,3 +49,11 @@ FROM applicants"""
 CITY_VALUE_COUNTS_SQL = """
 WITH c AS (SELECT lower(trim(city, ' \t\n\r')) AS city FROM applicants WHERE city IS NOT NULL)
 SELECT city, COUNT(*) AS applicants, COUNT(*) / SUM(COUNT(*)) OVER () AS share FROM c GROUP BY city"""
+
+APPLICANT_COUNT_TABLE_SQL = """
+WITH c AS (UNPIVOT applicants ON n_cards, n_loans, n_loans_closed, n_queries_1m, n_queries_6m, n_dependents, n_addr_changes INTO NAME f VALUE value)
+SELECT value, count_if(f = 'n_cards') AS n_cards, count_if(f = 'n_loans') AS n_loans, count_if(f = 'n_loans_closed') AS n_loans_closed,
+    count_if(f = 'n_queries_1m') AS n_queries_1m, count_if(f = 'n_queries_6m') AS n_queries_6m,
+    count_if(f = 'n_dependents') AS n_dependents, count_if(f = 'n_addr_changes') AS n_addr_changes
+FROM c GROUP BY value
+"""

@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import is_weekday, third_friday
+from quarry.operators import arrays
 from quarry.operators.aggregate import corr_from_moments, numeric_summary, ols_from_moments, pair_moments
+from quarry.operators.joins import join_many
 from quarry.operators.windows import (
     average_rank, ewm_mean, forward_fill, log_change, pct_change, rolling_mean, top_n_per_group,
 )
@@ -237,3 +239,25 @@ def quote_range_read(spark: SparkSession, data_dir: str, ticker_lo: str | None =
     if ticker_hi is not None:
         cond = cond & (F.col("ticker") <= ticker_hi)
     return stored.where(cond).drop("year")
+
+
+def ticker_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker the days of its highest and lowest close, their range, and the volume-weighted and typical price."""
+    q = read_table(spark, data_dir, "quotes").distinct().withColumn("typical", arrays.reduce_rows(["open", "high", "low", "close"], "mean"))
+    by = ["ticker"]
+    extremes = [arrays.arg_extreme(q, "trade_date", "close", "trade_date", by, largest) for largest in (True, False)]
+    typical = q.groupBy(*by).agg(F.avg("typical").alias("typical"))
+    profile = join_many([typical, *extremes, arrays.group_range(q, by, "close"), arrays.group_weighted_mean(q, by, "close", "volume")], by)
+    return profile.select("ticker", F.to_date("arg_max").alias("highest_on"), F.to_date("arg_min").alias("lowest_on"),
+                          "close_range", F.col("close_wmean").alias("weighted_close"), "typical")
+
+
+def ticker_path_points(spark: SparkSession, data_dir: str, step: float = 50.0) -> DataFrame:
+    """Points at equal distances along each ticker's price curve, for drawing long series evenly.
+
+    The curve runs through (days since 2016, close); a distance counts days and prices alike.
+    """
+    q = read_clean_quotes(spark, data_dir).where("close is not null").select(
+        "ticker", "trade_date", F.datediff("trade_date", F.lit("2016-01-01")).cast("double").alias("day"), "close")
+    points = arrays.path_resample(q, ["ticker"], "trade_date", "day", "close", step)
+    return points.select("ticker", F.col("k").alias("point"), F.col("px").alias("day"), F.col("py").alias("close"))

@@ -65,3 +65,11 @@ SELECT ticker, COUNT(ret) AS count, AVG(ret) AS mean, STDDEV_SAMP(ret) AS std, M
        quantile_cont(ret, 0.25) AS q25, quantile_cont(ret, 0.5) AS q50, quantile_cont(ret, 0.75) AS q75,
        MAX(ret) AS max
 FROM r WHERE ret IS NOT NULL GROUP BY ticker"""
+
+TICKER_PROFILE_SQL = """
+WITH q AS (SELECT DISTINCT * FROM quotes)
+SELECT ticker, (arg_min(trade_date, {'c': -close, 'd': trade_date}) FILTER (close IS NOT NULL))::DATE AS highest_on,
+  (arg_min(trade_date, {'c': close, 'd': trade_date}) FILTER (close IS NOT NULL))::DATE AS lowest_on, max(close) - min(close) AS close_range,
+  sum(close * volume) / sum(volume) FILTER (close IS NOT NULL) AS weighted_close,
+  avg((open + high + low + coalesce(close, 0)) / (3 + (close IS NOT NULL)::INT)) AS typical
+FROM q GROUP BY ticker"""

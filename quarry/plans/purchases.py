@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from quarry.functions.columns import safe_div, yyyymmdd_to_date
 from quarry.operators.binning import qcut
 from quarry.operators.aggregate import numeric_summary
-from quarry.operators.joins import join_many, join_nearest
+from quarry.operators.joins import aligned_arithmetic, join_many, join_nearest
 from quarry.session import run_dir, stored
 from quarry.sources import ordered, sinks
 from quarry.sources.tables import read_table
@@ -513,3 +513,10 @@ def sales_market_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     quotes = read_table(spark, data_dir, "quotes").groupBy("ticker", F.to_date("trade_date").alias("day")).agg(F.max("volume").alias("volume"))
     market = quotes.groupBy("day").agg(F.count("*").alias("tickers"), F.sum("volume").alias("volume"))
     return sinks.write_and_read(join_many([sales, index, market], ["day"]), run_dir(spark, "sales_market_panel") + "/panel")
+
+
+def sales_year_on_year(spark: SparkSession, data_dir: str, year: int = 2022) -> DataFrame:
+    """Sales of every calendar day in ``year`` less those of the same day a year before; a day without sales counts 0."""
+    days = customer_days(read_log(spark, data_dir))
+    sales = lambda y: days.where(F.year("day") == y).groupBy(F.date_format("day", "MM-dd").alias("calendar_day")).agg(F.sum("amt").alias("change"))
+    return aligned_arithmetic(sales(year), sales(year - 1), ["calendar_day"], "change", "-", fill_value=0.0)

@@ -174,3 +174,7 @@ i AS (SELECT CAST(trade_date AS DATE) AS day, arg_max(level, trade_date) AS leve
 q AS (SELECT ticker, CAST(trade_date AS DATE) AS day, max(volume) AS volume FROM quotes GROUP BY ALL),
 m AS (SELECT day, count(*) AS tickers, sum(volume) AS volume FROM q GROUP BY day)
 SELECT day, customers, sales, level, tickers, volume FROM s FULL JOIN i USING (day) FULL JOIN m USING (day)"""
+
+SALES_YEAR_ON_YEAR_SQL = f"""WITH {CUSTOMER_DAYS_CTE}
+SELECT strftime(day, '%m-%d') AS calendar_day, sum(CASE WHEN year(day) = 2022 THEN amt ELSE -amt END) AS change
+FROM d WHERE year(day) IN (2021, 2022) GROUP BY ALL"""

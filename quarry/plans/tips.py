@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarry.functions.columns import hash_uniform, strip_all
-from quarry.operators import chartstats
+from quarry.operators import chartstats, clean
 from quarry.operators.aggregate import numeric_summary, text_summary
 from quarry.operators.binning import bin_bounds, bin_index, equal_width_edges, qcut
+from quarry.operators.reshape import repeat_rows
+from quarry.operators.tables import category_counts, drop_labels
 from quarry.operators.windows import top_n_per_group
 from quarry.sources.records import read_dialect
 from quarry.sources.tables import SCHEMAS, read_table
@@ -230,3 +232,27 @@ def read_bill_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """All bills delivered below ``folder``, which holds one folder per dialect."""
     schema = StructType.fromDDL(SCHEMAS["tips"])
     return reduce(DataFrame.union, (read_dialect(spark, f"{folder}/{name}", schema, **how) for name, how in BILL_DIALECTS.items()))
+
+
+WEEK = ["Mon", "Tue", "Wed", "Thur", "Fri", "Sat", "Sun"]
+
+
+def bill_recode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bills made ready for modelling: recoded days, missing values filled or flagged, repeated contents marked.
+
+    Bills of under one dollar are left out, as are those with fewer than three of amount, tip, smoker and day.
+    A tip of 0 counts as missing; a missing smoker is taken as 'No' at lunch and 'Yes' at dinner.
+    """
+    raw = bills(spark, data_dir).drop("tip_pct").where("total_bill >= 1")
+    known = clean.dropna_rows(clean.replace_values(raw, "tip", {0.0: None}), thresh=3, subset=["total_bill", "tip", "smoker", "day"])
+    days = clean.map_values(known, "day", {"Thur": "weekday", "Fri": "weekday", "Sat": "weekend", "Sun": "weekend"}, "day_kind")
+    flagged = clean.null_flags(days, ["tip", "smoker"])
+    filled = clean.fillna_group_value(flagged, "smoker", "time", {"Lunch": "No", "Dinner": "Yes"})
+    marked = clean.flag_duplicates(filled, ["total_bill", "tip", "smoker", "day", "time", "size"], ["bill_id"], "repeated")
+    return marked.select("bill_id", "total_bill", "tip", "smoker", "day_kind", "tip_isnull", "smoker_isnull", "repeated")
+
+
+def guests_per_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Guests served on every day of the week, days without bills included; takeaways (parties of one) are left out."""
+    guests = repeat_rows(drop_labels(bills(spark, data_dir), "size", [1]), "size")
+    return category_counts(guests, "day", WEEK).select("day", F.col("count").alias("guests"))

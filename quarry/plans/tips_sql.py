@@ -60,3 +60,17 @@ SELECT day, q1, median, q3,
        MAX(tip_pct) FILTER (WHERE tip_pct <= q3 + 1.5 * (q3 - q1)) AS whisker_hi,
        COUNT(*) FILTER (WHERE tip_pct < q1 - 1.5 * (q3 - q1) OR tip_pct > q3 + 1.5 * (q3 - q1)) AS n_outliers
 FROM b JOIN q USING (day) WHERE tip_pct IS NOT NULL GROUP BY day, q1, median, q3"""
+
+BILL_RECODE_SQL = f"""WITH {BILLS_CTE},
+k AS (SELECT bill_id, total_bill, CASE WHEN tip <> 0 THEN tip END AS tip, smoker, day, time, size FROM b WHERE total_bill >= 1),
+f AS (SELECT * REPLACE (coalesce(smoker, CASE time WHEN 'Lunch' THEN 'No' WHEN 'Dinner' THEN 'Yes' END) AS smoker), smoker IS NULL AS gap FROM k
+  WHERE 1 + (tip IS NOT NULL)::INT + (smoker IS NOT NULL)::INT + (day IS NOT NULL)::INT >= 3)
+SELECT bill_id, total_bill, tip, smoker,
+  CASE WHEN day IN ('Thur', 'Fri') THEN 'weekday' WHEN day IN ('Sat', 'Sun') THEN 'weekend' END AS day_kind,
+  tip IS NULL AS tip_isnull, gap AS smoker_isnull,
+  row_number() OVER (PARTITION BY total_bill, tip, smoker, day, time, size ORDER BY bill_id) > 1 AS repeated
+FROM f"""
+
+GUESTS_PER_WEEKDAY_SQL = f"""WITH {BILLS_CTE},
+w AS (SELECT unnest(['Mon', 'Tue', 'Wed', 'Thur', 'Fri', 'Sat', 'Sun']) AS day)
+SELECT w.day, coalesce(sum(size) FILTER (size <> 1), 0) AS guests FROM w LEFT JOIN b ON w.day = b.day GROUP BY ALL"""

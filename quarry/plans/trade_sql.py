@@ -63,3 +63,30 @@ SELECT coalesce(o_orderkey, k) AS orderkey, o_totalprice AS total_price, coalesc
     WHEN abs(o_totalprice - price) < 0.01 THEN 'equal' ELSE 'different' END AS result
 FROM orders FULL JOIN l ON o_orderkey = k
 """
+
+SEGMENT_PRIORITY_SHARES_SQL = """
+SELECT c_mktsegment AS segment, avg((o_orderpriority = '1-URGENT')::INT) AS share_urgent, avg((o_orderpriority = '2-HIGH')::INT) AS share_high,
+    avg((o_orderpriority = '3-MEDIUM')::INT) AS share_medium, avg((o_orderpriority = '4-NOT SPECIFIED')::INT) AS share_not_specified,
+    avg((o_orderpriority = '5-LOW')::INT) AS share_low, avg((o_orderpriority IN ('1-URGENT', '2-HIGH'))::INT) AS pressing
+FROM orders JOIN customer ON o_custkey = c_custkey WHERE o_orderpriority IS NOT NULL GROUP BY ALL
+"""
+
+NATION_TRADE_MATRIX_SQL = """
+WITH t AS (SELECT s_nationkey AS i, c_nationkey AS j, l_extendedprice * (1 - l_discount) AS v FROM lineitem JOIN supplier ON l_suppkey = s_suppkey
+    JOIN orders ON l_orderkey = o_orderkey JOIN customer ON o_custkey = c_custkey WHERE s_nationkey IS NOT NULL AND c_nationkey IS NOT NULL)
+SELECT i AS nation_a, j AS nation_b, sum(v) AS revenue FROM (SELECT i, j, v FROM t UNION ALL SELECT j, i, v FROM t WHERE i <> j) GROUP BY ALL
+"""
+
+LAPSED_CUSTOMERS_SQL = """
+SELECT c_custkey AS custkey, c_mktsegment AS segment FROM customer
+WHERE c_custkey IN (SELECT o_custkey FROM orders WHERE year(o_orderdate) = 1997)
+    AND c_custkey NOT IN (SELECT o_custkey FROM orders WHERE year(o_orderdate) = 1998 AND o_custkey IS NOT NULL)
+"""
+
+EVENT_LOAD_WINDOWS_SQL = """
+WITH e AS (SELECT event_type, date_trunc('hour', ts) AS h FROM events WHERE ts IS NOT NULL AND event_type IS NOT NULL),
+spine AS (SELECT event_type, unnest(generate_series(min(h), max(h), INTERVAL 1 HOUR)) AS h FROM e GROUP BY event_type),
+n AS (SELECT event_type, h, count(e.h) AS n FROM spine LEFT JOIN e USING (event_type, h) GROUP BY ALL),
+w AS (SELECT event_type, h AS hour, n, list(n) OVER (PARTITION BY event_type ORDER BY h ROWS 5 PRECEDING) AS last_hours FROM n)
+SELECT * FROM w WHERE len(last_hours) = 6
+"""

@@ -18,6 +18,8 @@ CASES = [
     (catalogue.macro_long_form, S.MACRO_LONG_FORM_SQL),
     (catalogue.movies_by_decade, S.MOVIES_BY_DECADE_SQL),
     (catalogue.macro_period_table, S.MACRO_PERIOD_TABLE_SQL),
+    (catalogue.macro_seasonal_residuals, S.MACRO_SEASONAL_RESIDUALS_SQL),
+    (catalogue.movie_title_search, S.MOVIE_TITLE_SEARCH_SQL),
 ]
 
 
@@ -91,3 +93,27 @@ def test_pairs_of_vectors_meet_once_and_factors_fold_over_batches(spark):
 def test_text_without_a_quarter_has_no_period(spark):
     df = spark.createDataFrame([("2011Q3",), ("2011Q7",), ("soon",), (None,)], "t string")
     assert [r[0] for r in df.select(period_from_text("t")).collect()] == [2011 * 4 + 2, None, None, None]
+
+
+def test_embedding_overviews_match_numpy(spark, odd):
+    rows = [r for r in catalogue.read_table(spark, odd, "embeddings").orderBy("vec_id").collect() if r.embedding is not None]
+    m = np.array([[np.nan if v is None else v for v in r.embedding] for r in rows], float)
+    padded = np.pad(np.nan_to_num(m), ((0, -len(m) % 8), (0, -m.shape[1] % 8)))
+    tiles = padded.reshape(len(padded) // 8, 8, -1, 8).sum(axis=(1, 3))
+    found = {(r.tile_row, r.tile_column): r.total for r in catalogue.embedding_heat_map(spark, odd).collect()}
+    assert found.keys() == set(np.ndindex(tiles.shape)) and all(abs(found[at] - tiles[at]) < 1e-6 for at in found)
+    shapes = {r.vec_id: r for r in catalogue.embedding_shape(spark, odd).collect()}
+    assert len(shapes) == sum(not np.isnan(v).any() and len(set(v)) > 1 for v in m)
+    for r, v in zip(rows, m):
+        if s := shapes.get(r.vec_id):
+            want = [np.linalg.norm(v), v.std(), np.hypot(v[0], v[1]), np.arctan2(v[1], v[0]), v @ v[::-1], v @ np.roll(v, 1), abs(v[0] - v[1]) / 2 ** 0.5]
+            assert np.allclose([s.length, s.spread, s.radius, s.angle, s.mirrored, s.shifted, s.off_diagonal], want, atol=1e-6)
+
+
+def test_pair_grid_counts_every_complete_pair(spark, odd):
+    series = catalogue.read_table(spark, odd, "macro_quarterly").toPandas()
+    grid = catalogue.macro_pair_grid(spark, odd).toPandas()
+    for (a, b), cells in grid.groupby(["x_col", "y_col"]):
+        both = series[[a, b]].dropna()
+        want, _, _ = np.histogram2d(both[a], both[b], bins=10, range=[(series[c].min(), series[c].max()) for c in (a, b)])
+        assert cells["count"].sum() == len(both) and np.abs(np.bincount(cells["x_bin"], cells["count"], 10) - want.sum(axis=1)).sum() <= 2

@@ -7,8 +7,8 @@ import math
 import numpy as np
 import pytest
 
-from quarry.plans import credit
-from tests.conftest import duck
+from quarry.plans import credit, credit_sql
+from tests.conftest import assert_same_rows, duck
 
 
 def test_null_rates_match_sql(spark, sf001):
@@ -131,3 +131,7 @@ def test_simple_applicant_jobs_match_sql(spark, sf001, odd):
     for data_dir in (sf001, odd):
         for job, sql in cases:
             assert_same_rows(job(spark, data_dir), duck(data_dir, ["applicants"]), sql)
+
+
+def test_count_table_matches_sql(spark, odd):
+    assert_same_rows(credit.applicant_count_table(spark, odd), duck(odd, ["applicants"]), credit_sql.APPLICANT_COUNT_TABLE_SQL)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -20,6 +21,7 @@ CASES = [
     (market.rolling_mean_close, S.ROLLING_MEAN_CLOSE_SQL),
     (market.return_outliers, S.RETURN_OUTLIERS_SQL),
     (market.ticker_return_describe, S.TICKER_RETURN_DESCRIBE_SQL),
+    (market.ticker_profile, S.TICKER_PROFILE_SQL),
 ]
 
 
@@ -48,3 +50,15 @@ def test_month_end_close_covers_span(spark, sf001):
     per = got.groupby("ticker")["month_end"].agg(["min", "max", "count"])
     months = (pd.to_datetime(per["max"]).dt.to_period("M") - pd.to_datetime(per["min"]).dt.to_period("M")).apply(lambda x: x.n) + 1
     assert (months.values == per["count"].values).all()
+
+
+def test_path_points_lie_at_equal_distances(spark, sf001):
+    step = 50.0
+    points = market.ticker_path_points(spark, sf001, step).toPandas()
+    quotes = market.read_clean_quotes(spark, sf001).where("close is not null").toPandas().sort_values("trade_date")
+    for ticker, q in quotes.groupby("ticker"):
+        day = (q["trade_date"] - pd.Timestamp("2016-01-01")).dt.days.to_numpy(float)
+        along = np.concatenate([[0], np.cumsum(np.hypot(np.diff(day), np.diff(q["close"])))])
+        found = points[points["ticker"] == ticker].sort_values("point")
+        at = np.arange(int(along[-1] / step) + 1) * step
+        assert np.allclose(found["day"], np.interp(at, along, day)) and np.allclose(found["close"], np.interp(at, along, q["close"]))

@@ -34,6 +34,7 @@ CASES = [
     (purchases.purchase_nearest_index, S.PURCHASE_NEAREST_INDEX_SQL),
     (purchases.month_pair_retention, S.MONTH_PAIR_RETENTION_SQL),
     (purchases.sales_market_panel, S.SALES_MARKET_PANEL_SQL),
+    (purchases.sales_year_on_year, S.SALES_YEAR_ON_YEAR_SQL),
 ]
 
 

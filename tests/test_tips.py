@@ -20,6 +20,8 @@ CASES = [
     (tips.tips_fillna_group_mean, S.TIPS_FILLNA_GROUP_MEAN_SQL),
     (tips.tips_regression_line, S.TIPS_REGRESSION_LINE_SQL),
     (tips.tips_box_stats, S.TIPS_BOX_STATS_SQL),
+    (tips.bill_recode, S.BILL_RECODE_SQL),
+    (tips.guests_per_weekday, S.GUESTS_PER_WEEKDAY_SQL),
 ]
 
 
