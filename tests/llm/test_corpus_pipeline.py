@@ -10,13 +10,12 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     vocabulary = ["".join(rnd.choices("abcdefghijklmnoprstuvw", k=rnd.randrange(2, 9))) for _ in range(4000)]
     prose = lambda n: " ".join(rnd.choice(vocabulary) + rnd.choice(["", "", "", ",", "."]) for _ in range(n)).capitalize() + "."
     junk = lambda: " ".join(rnd.choice(["$$$", "###", "BUY", "!!!", "@@"]) for _ in range(60))
-    texts = {i: prose(rnd.randrange(60, 200)) for i in range(300)} | {i: junk() for i in range(300, 400)}
+    texts = {i: prose(3000 if i % 20 == 0 else rnd.randrange(60, 200)) for i in range(300)} | {i: junk() for i in range(300, 400)}
     item = " ".join(rnd.choice(vocabulary) for _ in range(40))
     texts[500] = f"{prose(80)} {item} {prose(80)}"
     texts[501] = texts[7].replace(".", " .") + " end"
     repeated = prose(12)
     texts[502], texts[503] = f"{repeated}\n{prose(90)}", f"{prose(90)}\n{repeated}"
-    texts[504] = prose(6000)
 
     docs = [(i, t, "en", "made up", len(t)) for i, t in texts.items()]
     spark.createDataFrame(docs, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(str(tmp_path / "documents.parquet"))
@@ -27,8 +26,9 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
     kept = {r.doc_id for r in pieces}
     assert not kept & set(range(300, 400)), "documents of poor quality"
-    assert 500 not in kept and len(kept & {7, 501}) == 1
-    assert len(kept & set(range(300))) >= 298 and {502, 503, 504} <= kept
+    assert 500 not in kept, "a benchmark item"
+    assert sum(r.length for r in pieces if r.doc_id == 501) <= 1, "a near copy, of which no line is left"
+    assert len(kept & set(range(300))) >= 298 and {502, 503} <= kept
     places = {}
     for r in pieces:
         places.setdefault(r.sequence_id, []).append((r.offset, r.length))
@@ -38,4 +38,4 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
             assert offset == end
             end += length
         assert end <= 2048
-    assert len([r for r in pieces if r.doc_id == 504]) > 1
+    assert len([r for r in pieces if r.doc_id == 20]) > 1
