@@ -70,8 +70,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5,
 
     ``start`` is the window's first shingle in the text, from 0. Texts are compared by their
     lower-cased letters and digits, in scripts without spaces by single characters. An item
-    shorter than a shingle is found wherever all its words follow each other. ``radius`` bounds the differing fingerprint bits. Null and empty texts match
-    nothing; rows without a ``doc_id`` are reported with a null id; repeated rows count once.
+    shorter than a shingle is found wherever all its words follow each other. ``radius`` bounds
+    the differing fingerprint bits. Null and empty texts match nothing; rows without a ``doc_id``
+    are reported with a null id; repeated rows count once.
     """
     items = benchmark_items(benchmark, shingle_words)
     places = small_side(items.select("size", F.posexplode("hashes").alias("place", "hash")).distinct())
@@ -93,10 +94,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5,
     probes = stored(cut.select("doc_id", "start", "part", simhash(F.col("part")).alias("print")))
     near = F.filter(F.sequence(F.lit(0), F.lit(0xFFFF)), lambda m: F.bit_count(m) <= radius // BLOCKS)
     index = items.select("item_id", "fingerprint", F.posexplode(F.array(*_blocks(F.col("fingerprint")))).alias("block", "bits")).select(
-        "item_id", "fingerprint", "block", F.explode(F.transform(near, lambda m: m.bitwiseXOR(F.col("bits")))).alias("bits"))
+        F.struct("item_id", "fingerprint").alias("item"), "block", F.explode(F.transform(near, lambda m: m.bitwiseXOR(F.col("bits")))).alias("bits")
+    ).groupBy("block", "bits").agg(F.collect_list("item").alias("held"))
+    close = F.filter("held", lambda item: F.bit_count(F.col("print").bitwiseXOR(item["fingerprint"])) <= radius)
     found = probes.select("*", F.posexplode(F.array(*_blocks(F.col("print")))).alias("block", "bits")).join(
-        index, ["block", "bits"]
-    ).where(F.bit_count(F.col("print").bitwiseXOR(F.col("fingerprint"))) <= radius).select("doc_id", "start", "part", "item_id").distinct()
+        small_side(index, "1 + size(held) / 4"), ["block", "bits"]
+    ).select("doc_id", "start", "part", F.explode(close).alias("item")).select("doc_id", "start", "part", "item.item_id").distinct()
     shared = F.filter("shingles", lambda s: F.array_contains("part", s["hash"]))
     scored = found.join(items.select("item_id", "shingles", "weight"), "item_id").select(
         "doc_id", "item_id", "start", "weight", (F.col("weight") / F.size("shingles")).alias("mean"), shared.alias("shared"), F.size(F.array_distinct("part")).alias("different")
@@ -109,7 +112,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5,
     return best if short is None else best.unionByName(short)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item; rows without a ``doc_id`` stay."""
-    found = small_side(contaminated(docs, benchmark).select("doc_id").distinct())
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_words: int = 5) -> DataFrame:
+    """``docs`` without the documents that hold a benchmark item; rows without a ``doc_id`` stay.
+
+    Items of fewer than ``min_words`` words (characters in scripts without spaces) remove nothing:
+    ordinary texts hold such words by chance. ``contaminated`` reports them all the same.
+    """
+    telling = benchmark.where(F.size(words_or_characters(F.col("text"))) >= min_words)
+    found = small_side(contaminated(docs, telling).select("doc_id").distinct())
     return docs.join(found, "doc_id", "left_anti").select(docs.columns)

@@ -45,6 +45,8 @@ def test_short_and_unspaced_items_are_found_inside_texts(spark):
     benchmark = spark.createDataFrame([(0, "Who wrote Hamlet?"), (1, "水在标准大气压下多少度沸腾？"), (2, "什么")], "item_id long, text string")
     found = {(r.doc_id, r.item_id, r.start, r.similarity) for r in contaminated(docs, benchmark).collect()}
     assert found == {(1, 0, 2, 1.0), (2, 1, 5, 1.0), (4, 0, 0, 1.0), (5, 2, 3, 1.0)}
+    assert {r.doc_id for r in drop_contaminated(docs, benchmark).collect()} == {1, 3, 4, 5}
+    assert {r.doc_id for r in drop_contaminated(docs, benchmark, min_words=1).collect()} == {3}
 
 
 def test_licences_come_from_the_file_or_the_nearest_directory(spark):
