@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import zlib
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,9 @@ from pyspark.sql import functions as F
 from quarry.llm.tokens import default_tokenizer, word_ids
 from quarry.session import stored
 
+#: Pieces that a worker hands on at a time, so that its memory doesn't depend on the size of its input batches.
+HANDED_ON = 1024
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -51,15 +55,17 @@ def token_pieces(docs: DataFrame, max_tokens: int = 2048, tokenizer_file: str |
     end, step = np.array([end_id], "<u4").tobytes(), 4 * max_tokens
     names = ["row", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
 
+    def cut(texts):
+        words = word_ids(path)
+        for row, text in enumerate(texts):
+            ids = words.text(text.as_py()) + end
+            for at in range(0, len(ids), step):
+                part = ids[at: at + step]
+                yield (row, at // step, at // 4, len(part) // 4, zlib.crc32(part), part)[:len(names)]
+
     def run(batches):
-        for batch in batches:
-            words, rows = word_ids(path), []
-            for row, text in enumerate(batch.column(1).to_pylist()):
-                ids = words.text(text) + end
-                for at in range(0, len(ids), step):
-                    part = ids[at: at + step]
-                    rows.append((row, at // step, at // 4, len(part) // 4, zlib.crc32(part), part)[:len(names)])
-            columns = dict(zip(names, zip(*rows))) if rows else {n: [] for n in names}
+        for batch, rows in ((batch, rows) for batch in batches for rows in batched(cut(batch.column(1)), HANDED_ON)):
+            columns = dict(zip(names, zip(*rows)))
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).take(pa.array(columns["row"], pa.int64())), pa.array(columns["piece"], pa.int32()),
                 *(pa.array(columns[n], pa.int64()) for n in names[2:5]),

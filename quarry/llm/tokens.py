@@ -14,7 +14,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Words a worker remembers; later ones are encoded each time they occur.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 
 
 class WordIds(dict):
