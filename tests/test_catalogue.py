@@ -117,3 +117,8 @@ def test_pair_grid_counts_every_complete_pair(spark, odd):
         both = series[[a, b]].dropna()
         want, _, _ = np.histogram2d(both[a], both[b], bins=10, range=[(series[c].min(), series[c].max()) for c in (a, b)])
         assert cells["count"].sum() == len(both) and np.abs(np.bincount(cells["x_bin"], cells["count"], 10) - want.sum(axis=1)).sum() <= 2
+
+
+def test_singular_values_with_partitions_without_rows(spark):
+    two = spark.createDataFrame([(0, [1.0, 2.0]), (1, [2.0, 1.0])], "i long, v array<double>").repartition(7, "i")
+    assert [r.value for r in matrices.singular_values(two, "v").orderBy("i").collect()] == pytest.approx([3, 1])
