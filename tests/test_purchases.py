@@ -105,3 +105,11 @@ def test_slices_open_only_their_folders(spark, sf001, tmp_path):
     files = ordered.read_slice(spark, path, 100, 95, 310).inputFiles()
     plan = ordered.read_slice(spark, path, 100, 95, 310)._jdf.queryExecution().executedPlan().toString()
     assert files and "PartitionFilters: [isnotnull(folder" in plan
+
+
+def test_a_long_log_is_dealt_into_more_parts(spark, monkeypatch):
+    log = spark.range(3000).selectExpr("id % 40 cust_id", "int(20210101 + id % 7) order_date", "id % 3 qty", "double(id % 2) amt")
+    whole = sorted(purchases.customer_days(log).collect())
+    monkeypatch.setattr(purchases, "RECORDS_PER_TASK", 100)
+    assert purchases.valid_records(log).rdd.getNumPartitions() == 31
+    assert sorted(purchases.customer_days(log).collect()) == whole
