@@ -7,6 +7,8 @@ import math
 import numpy as np
 import pytest
 
+from quarry.operators import models
+from quarry.operators.trees import PureTrees
 from quarry.plans import credit, credit_sql
 from tests.conftest import assert_same_rows, duck
 
@@ -86,6 +88,13 @@ def test_model_beats_majority(spark, job):
     assert acc >= majority - 1e-9, (acc, majority)
 
 
+def test_large_forests_are_not_held_whole(spark, sf001, monkeypatch):
+    monkeypatch.setattr(models, "WHOLE_TREE_ROWS", 20)
+    assert isinstance(models.forest(["a"], "y", "id", 21), PureTrees) and isinstance(models.tree(["a"], "y", "id", 21), PureTrees)
+    chosen = credit.select_by_forest(spark, sf001).toPandas()
+    assert chosen.importance.sum() == pytest.approx(1) and (chosen.selected == (chosen.importance > 0.04)).all()
+
+
 def test_metrics_and_roc(spark, sf001):
     con = duck(sf001, ["applicants"])
     tp, fp, tn, fn = con.execute("""
