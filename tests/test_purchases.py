@@ -113,3 +113,14 @@ def test_a_long_log_is_dealt_into_more_parts(spark, monkeypatch):
     monkeypatch.setattr(purchases, "RECORDS_PER_TASK", 100)
     assert purchases.valid_records(log).rdd.getNumPartitions() == 31
     assert sorted(purchases.customer_days(log).collect()) == whole
+
+
+def test_a_task_sums_no_more_records_however_many_parts_the_session_has(spark, monkeypatch):
+    log = spark.range(3000).selectExpr("id % 40 cust_id", "int(20210101 + id % 7) order_date", "id % 3 qty", "double(id % 2) amt")
+    monkeypatch.setattr(purchases, "RECORDS_PER_TASK", 100)
+    setting = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        assert purchases.valid_records(log).rdd.getNumPartitions() == 31
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", setting)
