@@ -90,6 +90,23 @@ def test_pairs_of_vectors_meet_once_and_factors_fold_over_batches(spark):
     assert np.allclose(values, np.linalg.svd(rows, compute_uv=False))
 
 
+def test_distances_between_blocks_of_vectors(spark, monkeypatch):
+    monkeypatch.setattr(matrices, "BLOCK_ROWS", 16, raising=False)
+    monkeypatch.setattr(matrices, "CHUNK_ROWS", 5, raising=False)
+    rng = np.random.default_rng(6)
+    vectors = [[float(v) for v in rng.normal(size=3 + i % 2)] for i in range(50)] + [[], [], None, [1.0, None, 2.0], [float("nan"), 0.0, 1.0]]
+    pairs = matrices.pairwise_distance(spark.createDataFrame(list(enumerate(vectors)), "id long, v array<double>"), "id", "v")
+    assert "MapInArrow" in pairs._jdf.queryExecution().executedPlan().toString()
+    found = {(r.id_a, r.id_b): r.distance for r in pairs.collect()}
+    assert pairs.count() == len(found) == 55 * 54 // 2 and all(a < b for a, b in found)
+    for (a, b), distance in found.items():
+        x, y = vectors[a], vectors[b]
+        if x is None or y is None or None in x + y or len(x) != len(y):
+            assert distance is None
+        else:
+            assert np.isclose(distance, np.linalg.norm(np.array(x) - y), equal_nan=True)
+
+
 def test_text_without_a_quarter_has_no_period(spark):
     df = spark.createDataFrame([("2011Q3",), ("2011Q7",), ("soon",), (None,)], "t string")
     assert [r[0] for r in df.select(period_from_text("t")).collect()] == [2011 * 4 + 2, None, None, None]
