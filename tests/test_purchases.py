@@ -124,3 +124,14 @@ def test_a_task_sums_no_more_records_however_many_parts_the_session_has(spark, m
         assert purchases.valid_records(log).rdd.getNumPartitions() == 31
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", setting)
+
+
+def test_wide_rows_of_a_long_log_are_dealt_into_more_parts(spark, monkeypatch, tmp_path):
+    log = spark.range(3000).selectExpr("id % 40 cust_id", "int(20210101 + id % 7) order_date", "id % 3 qty", "double(id % 2) amt",
+                                       "timestamp_ntz'2021-02-01' loaded_at")
+    log.write.parquet(str(tmp_path / "purchase_log.parquet"))
+    whole = sorted(purchases.customer_month_pivot(spark, str(tmp_path)).collect())
+    monkeypatch.setattr(purchases, "RECORDS_PER_TASK", 100)
+    wide = purchases.customer_month_pivot(spark, str(tmp_path))
+    assert wide.rdd.getNumPartitions() == 31
+    assert sorted(wide.collect()) == whole and len(whole) == 40
