@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.functions.columns import yyyymmdd_to_date
+from quarry.plans.purchases import fixed_parts
 from quarry.sources.tables import SCHEMAS
 
 RECORD_KEY = ["cust_id", "order_date", "qty", "amt"]
@@ -136,53 +137,69 @@ def load_dates(log: DataFrame) -> list:
 def merge_loads(spark: SparkSession, log: DataFrame, root: str, loads_per_commit: int = 32) -> DataFrame | None:
     """Merge the log's daily loads, in date order, into the customer-day table under ``root``.
 
-    Each commit merges up to ``loads_per_commit`` loads: their valid records not merged
-    before (NULL equals NULL) are appended to the record store, summed per (customer, day)
-    and added to the table. The commit, written last, names every load date it merged and
-    the folders it wrote. Only what a commit names is ever read again, so a run stopped at
-    any point leaves nothing behind that counts, and later runs merge exactly the missing
-    dates, new ones between old ones included. Returns the table, or None before any load.
+    The valid records not merged before (NULL equals NULL) are looked up once per run, and each
+    belongs to the first load that has it. A commit sums those of up to ``loads_per_commit``
+    loads per (customer, day). The last one of a run adds all sums to the table and writes it
+    anew; the others only write their own. The commit, written last, names every load date it
+    merged and the folders it wrote. Only what a commit names is ever read again, so a run
+    stopped at any point leaves nothing behind that counts, and later runs merge exactly the
+    missing dates, new ones between old ones included. Returns the table, or None before any load.
     """
     commits, records, table = (f"{root}/{name}" for name in ("_commits", "records", "customer_day"))
     done = _commits(spark, commits)
     merged = {day for c in done for day in c.loads}
     pending = [day for day in load_dates(log) if day not in merged]
-    for start in range(0, len(pending), loads_per_commit):
-        group = pending[start:start + loads_per_commit]
-        load = log.where(F.to_date("loaded_at").isin(group))
-        fresh = load.where(yyyymmdd_to_date("order_date").isNotNull()).select(*RECORD_KEY).dropDuplicates(RECORD_KEY)
-        if done:
-            seen = spark.read.schema("cust_id BIGINT, order_date INT, qty BIGINT, amt DOUBLE").parquet(
-                *[f"{records}/{c.records}" for c in done]
-            )
-            cond = [fresh[c].eqNullSafe(seen[c]) for c in RECORD_KEY]
-            fresh = fresh.join(seen, cond, "left_anti")
+    groups = [pending[start:start + loads_per_commit] for start in range(0, len(pending), loads_per_commit)]
+    if groups:
+        parts = fixed_parts(log)
         attempt = uuid.uuid4().hex
-        fresh.write.parquet(f"{records}/{attempt}")
-        added = spark.read.parquet(f"{records}/{attempt}").groupBy(
+        _new_records(spark, log, groups, [f"{records}/{c.records}" for c in done], parts).write.partitionBy("part").parquet(f"{records}/{attempt}")
+    for number, group in enumerate(groups):
+        folder, whole = f"{attempt}/part={number}", number == len(groups) - 1
+        # A load that only repeats records has no folder.
+        added = spark.read.schema(f"{RECORD_SCHEMA}, part INT").parquet(f"{records}/{attempt}").where(F.col("part") == number).groupBy(
             "cust_id", yyyymmdd_to_date("order_date").alias("day")
         ).agg(F.sum("qty").alias("qty"), F.coalesce(F.sum("amt"), F.lit(0.0)).alias("amt"))
-        if done:
-            added = _table_of(spark, table, done).unionByName(added).groupBy("cust_id", "day").agg(
-                F.sum("qty").alias("qty"), F.sum("amt").alias("amt")
-            )
+        if whole and done:
+            added = _summed(_sums(spark, table, done).unionByName(added), parts)
         version = len(done) + 1
-        folder = _write_version(added, table, version)
-        spark.createDataFrame([(version, group, attempt, folder)], COMMIT_SCHEMA).coalesce(1).write.json(f"{commits}/{attempt}")
+        written = _write_version(added, table, version)
+        spark.createDataFrame([(version, group, folder, written, whole)], COMMIT_SCHEMA).coalesce(1).write.json(f"{commits}/{uuid.uuid4().hex}")
         done = _commits(spark, commits)
-    return _table_of(spark, table, done) if done else None
+    if not done:
+        return None
+    sums = _sums(spark, table, done)
+    return sums if done[-1].whole is not False else _summed(sums, fixed_parts(sums))
+
+
+RECORD_SCHEMA = "cust_id BIGINT, order_date INT, qty BIGINT, amt DOUBLE"
+COMMIT_SCHEMA = "version INT, loads ARRAY<DATE>, records STRING, folder STRING, whole BOOLEAN"
 
 
-COMMIT_SCHEMA = "version INT, loads ARRAY<DATE>, records STRING, folder STRING"
+def _new_records(spark: SparkSession, log: DataFrame, groups: list[list], seen: list[str], parts: list[int]) -> DataFrame:
+    """Each valid record of the load dates in ``groups`` that isn't in the folders ``seen``, and the first group that has it (``part``)."""
+    part_of = spark.createDataFrame([(day, i) for i, group in enumerate(groups) for day in group], "load DATE, part INT")
+    loads = log.where(yyyymmdd_to_date("order_date").isNotNull()).join(F.broadcast(part_of), F.to_date("loaded_at") == F.col("load"))
+    fresh = loads.select(*RECORD_KEY, "part").repartition(*parts, "cust_id", "order_date").groupBy(*RECORD_KEY).agg(F.min("part").alias("part"))
+    if not seen:
+        return fresh
+    known = spark.read.schema(RECORD_SCHEMA).parquet(*seen)
+    return fresh.join(known, [fresh[c].eqNullSafe(known[c]) for c in RECORD_KEY], "left_anti")
 
 
 def _commits(spark: SparkSession, commits: str) -> list[Row]:
-    """All complete commits in order: load dates, record folder and table folder."""
+    """All complete commits in order: load dates, record folder, table folder and whether that holds the whole table."""
     names = _complete_children(spark, commits)
     if not names:
         return []
     return spark.read.schema(COMMIT_SCHEMA).json([f"{commits}/{n}" for n in names]).orderBy("version").collect()
 
 
-def _table_of(spark: SparkSession, table: str, done: list[Row]) -> DataFrame:
-    return spark.read.schema(DAY_TABLE_SCHEMA).parquet(f"{table}/{done[-1].folder}")
+def _sums(spark: SparkSession, table: str, done: list[Row]) -> DataFrame:
+    """The last whole table and the sums of the commits after it."""
+    last = max((i for i, c in enumerate(done) if c.whole is not False), default=0)
+    return spark.read.schema(DAY_TABLE_SCHEMA).parquet(*(f"{table}/{c.folder}" for c in done[last:]))
+
+
+def _summed(sums: DataFrame, parts: list[int]) -> DataFrame:
+    return sums.repartition(*parts, "cust_id", "day").groupBy("cust_id", "day").agg(F.sum("qty").alias("qty"), F.sum("amt").alias("amt"))

@@ -40,3 +40,27 @@ def test_a_run_stopped_before_its_commit_counts_nothing_twice(spark, monkeypatch
         purchases.merge_loads(spark, log(spark, [1, 2]), root)
     monkeypatch.undo()
     assert totals(purchases.merge_loads(spark, log(spark, [1, 2]), root)) == {1: 1, 2: 2}
+
+
+def test_a_backlog_rewrites_the_table_once(spark):
+    root = run_dir(spark, "merge-backlog")
+    assert totals(purchases.merge_loads(spark, log(spark, [1, 2, 3, 4]), root, loads_per_commit=1)) == {d: d for d in range(1, 5)}
+    written = [spark.read.parquet(f"{root}/customer_day/{name}").count() for _, name in sorted(purchases._versions(spark, f"{root}/customer_day").items())]
+    assert written == [1, 1, 1, 4]
+
+
+def test_a_run_stopped_between_commits_resumes(spark, monkeypatch):
+    root = run_dir(spark, "merge-resume")
+    write, days = purchases._write_version, log(spark, [1, 2, 2, 3])
+
+    def stop(rows, folder, version):
+        if version == 3:
+            raise RuntimeError("stopped")
+        return write(rows, folder, version)
+
+    monkeypatch.setattr(purchases, "_write_version", stop)
+    with pytest.raises(RuntimeError):
+        purchases.merge_loads(spark, days, root, loads_per_commit=1)
+    monkeypatch.undo()
+    assert totals(purchases.merge_loads(spark, log(spark, [1, 2]), root)) == {1: 1, 2: 2}
+    assert totals(purchases.merge_loads(spark, days, root)) == {1: 1, 2: 2, 3: 3}
