@@ -5,15 +5,15 @@
   resumes without loss or double counting.
 * ``customer_day_totals_stream`` - streaming customer-day totals with late rows:
   de-duplication and sums keyed by the order day, a 121-day event-time
-  watermark bounding the state, and updated totals upserted into a versioned
-  sink table by ``foreachBatch``.
+  watermark bounding the state; ``foreachBatch`` adds the updated totals to a sink
+  table, where the newest row of a key counts.
 * ``merge_loads`` - batch upserts of daily loads into a customer-day table with a
   store of merged record keys and a commit log, so re-running a load is
   harmless and a stopped run resumes at the first load not merged.
 
-Sink tables are folders of versions ``v=<n>.<attempt>``, each written once;
-readers take the highest complete version, so a half-written version is never
-read and nothing is overwritten or deleted.
+Sink tables are folders of versions ``v=<n>.<attempt>``, each written once; readers
+take complete ones only, so a half-written version is never read and nothing is
+overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -70,6 +70,17 @@ def read_latest(spark: SparkSession, root: str, schema: str) -> DataFrame | None
     return spark.read.schema(schema).parquet(f"{root}/{versions[max(versions)]}")
 
 
+def read_day_totals(spark: SparkSession, root: str) -> DataFrame | None:
+    """The newest row of every customer-day among all complete versions, or None when there is none."""
+    versions = _versions(spark, root)
+    if not versions:
+        return None
+    rows = spark.read.schema(DAY_TABLE_SCHEMA).parquet(*(f"{root}/{name}" for name in versions.values())).withColumn(
+        "version", F.regexp_extract("_metadata.file_path", r"/v(?:=|%3D)(\d+)\.[^/]*/[^/]*$", 1).cast("int"))
+    return rows.repartition(*fixed_parts(rows), "cust_id", "day").groupBy("cust_id", "day").agg(
+        F.max_by("qty", "version").alias("qty"), F.max_by("amt", "version").alias("amt"))
+
+
 def _write_version(df: DataFrame, root: str, version: int) -> str:
     """Write one version and return its folder's name."""
     name = f"v={version:08d}.{uuid.uuid4().hex[:8]}"
@@ -104,9 +115,8 @@ def customer_day_totals_stream(spark: SparkSession, source: str, sink: str, chec
 
     Copies of a record are dropped with state kept until the watermark passes its
     order day; totals are then kept per (customer, order day). Rows arriving
-    within ``lateness`` of the newest order day still count. Each batch's updated
-    totals are upserted into the sink (new version = previous version with the
-    updated keys replaced).
+    within ``lateness`` of the newest order day still count. Each batch writes the totals
+    that it updated, and no others; ``read_day_totals`` returns the whole table.
     """
     stream = spark.readStream.schema(SCHEMAS["purchase_log"]).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
     valid = stream.withColumn("day", yyyymmdd_to_date("order_date")).where(F.col("day").isNotNull())
@@ -117,11 +127,8 @@ def customer_day_totals_stream(spark: SparkSession, source: str, sink: str, chec
     ).select("cust_id", F.to_date("event_ts").alias("day"), "qty", "amt")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in _versions(spark, sink):
-            return
-        current = read_latest(spark, sink, DAY_TABLE_SCHEMA)
-        merged = batch if current is None else current.join(batch, ["cust_id", "day"], "left_anti").unionByName(batch)
-        _write_version(merged, sink, batch_id)
+        if batch_id not in _versions(spark, sink):
+            _write_version(batch, sink, batch_id)
 
     return (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
             .foreachBatch(upsert).trigger(availableNow=True).start())

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.session import run_dir
 from quarry.streaming import purchases
@@ -64,3 +65,14 @@ def test_a_run_stopped_between_commits_resumes(spark, monkeypatch):
     monkeypatch.undo()
     assert totals(purchases.merge_loads(spark, log(spark, [1, 2]), root)) == {1: 1, 2: 2}
     assert totals(purchases.merge_loads(spark, days, root)) == {1: 1, 2: 2, 3: 3}
+
+
+def test_a_batch_of_the_stream_writes_only_updated_totals(spark):
+    root = run_dir(spark, "stream-updates")
+    for days in ([1, 2], [2, 3]):  # the second file repeats a record of the first one
+        log(spark, days).unionByName(log(spark, [1]).withColumn("qty", F.lit(10 * len(days) + days[0]).cast("long"))).coalesce(1).write.mode(
+            "append").parquet(f"{root}/source")
+    purchases.customer_day_totals_stream(spark, f"{root}/source", f"{root}/sink", f"{root}/checkpoint").awaitTermination()
+    assert totals(purchases.read_day_totals(spark, f"{root}/sink")) == {1: 1 + 21 + 22, 2: 2, 3: 3}
+    second = purchases._versions(spark, f"{root}/sink")[1]
+    assert {1, 3} == set(totals(spark.read.parquet(f"{root}/sink/{second}")))
