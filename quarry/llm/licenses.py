@@ -152,8 +152,10 @@ def notice_matches(parts: DataFrame, notices: Notices, similarity: float) -> Dat
     spark = parts.sparkSession
     rarity, other, vectors = _vectors(notices)
     telling = F.array(*map(F.lit, _telling_words(vectors, similarity)))
-    terms = stored(parts.where(F.arrays_overlap("words", telling)).select(
-        "path", "part", F.explode("words").alias("word")).groupBy("path", "part", "word").agg(F.count("*").alias("n")))
+    # Parts are dealt out once, whole: their words needn't travel one by one.
+    dealt = parts.where(F.arrays_overlap("words", telling)).repartition("path", "part")
+    terms = stored(dealt.select("path", "part", F.explode("words").alias("word")).groupBy(
+        "path", "part", "word").agg(F.count("*").alias("n")))
     known = spark.createDataFrame(list(rarity.items()), "word string, rarity double")
     weighed = terms.join(F.broadcast(known), "word", "left").withColumn("weight", F.col("n") * F.coalesce("rarity", F.lit(other)))
     norms = weighed.groupBy("path", "part").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
